@@ -8,6 +8,7 @@ elsewhere.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,17 +47,24 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises if the cluster names none."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required. Only a local-mode session without it (a developer
+    machine or a test) gets a fresh folder of its own, since there every task shares one disk.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a shared folder for checkpoints and job output"
-        )
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillscope-checkpoint-"))
+        else:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a shared folder for checkpoints and output"
+            )
+        root = sc.getCheckpointDir()
     return root
 
 
