@@ -5,13 +5,19 @@ from __future__ import annotations
 import pytest
 from conftest import assert_same_rows, duck_connection
 
-from tillscope.plans import reports
+from tillscope.plans import feed_checks, jobs, reports, sql_reports
 from tillscope.plans.report_sql import REFERENCE_SQL
 
+JOB_MODULES = [reports, jobs, sql_reports, feed_checks]
+
+
+def job(name):
+    return next(getattr(m, name) for m in JOB_MODULES if hasattr(m, name))
+
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_report_matches_reference_sql(spark, sf001, name):
-    got = getattr(reports, name)(spark, sf001)
+    got = job(name)(spark, sf001)
     con = duck_connection(sf001)
     cur = con.execute(REFERENCE_SQL[name])
     names = [d[0] for d in cur.description]

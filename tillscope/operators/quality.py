@@ -161,16 +161,21 @@ def validate_calendar(calendar: DataFrame) -> DataFrame:
 def calendar_gaps(calendar: DataFrame) -> DataFrame:
     """Days missing from the calendar strictly between its first and last valid day.
 
-    The candidate days are generated from the calendar's own span, which is bounded by the number
-    of days it covers, then anti-joined with the days it holds.
+    A complete calendar over the stored span (:func:`tillscope.operators.calendar.build_calendar`)
+    is anti-joined with the days the calendar holds. The span is two dates read from a
+    one-row aggregate.
     """
+    from tillscope.operators.calendar import build_calendar
+
     days = calendar.select(parse_day_key("date_id").alias("d")).where(F.col("d").isNotNull())
-    span = days.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
-    candidates = span.where(F.col("hi") > F.date_add("lo", 1)).select(
-        F.explode(F.sequence(F.date_add("lo", 1), F.date_sub("hi", 1))).alias("d")
-    )
-    return candidates.join(days, "d", "left_anti").select(
-        F.date_format("d", "yyyy-MM-dd").alias("date_id")
+    span = days.agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
+    if span is None or span["lo"] is None:
+        return calendar.sparkSession.createDataFrame([], "date_id string")
+    full = build_calendar(calendar.sparkSession, span["lo"], span["hi"]).select("date_id")
+    held = days.select(F.date_format("d", "yyyy-MM-dd").alias("date_id"))
+    return full.join(held, "date_id", "left_anti").where(
+        (F.col("date_id") > F.lit(span["lo"].isoformat()))
+        & (F.col("date_id") < F.lit(span["hi"].isoformat()))
     )
 
 

@@ -26,20 +26,27 @@ def top_orders(lines: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def top_item_by_year(sales: DataFrame) -> DataFrame:
-    """Best-selling item(s) by revenue in each year, keeping ties.
+def top_item_by_year(sales: DataFrame, k: int = 1) -> DataFrame:
+    """Best-selling item(s) by revenue in each year, keeping ties (rank <= ``k``).
 
-    The yearly maximum is a small aggregate joined back on (year, total); no window has to hold
-    all items of a year.
+    For ``k == 1`` the yearly maximum is a small aggregate joined back on (year, total), so no
+    task has to hold all items of a year; larger ``k`` uses a rank window with a group limit.
     """
     per_item = (
         sales.where(F.col("item_id").isNotNull())
         .groupBy("the_year", "item_id")
         .agg(F.sum("amount").alias("total_amount"))
     )
-    best = per_item.groupBy("the_year").agg(F.max("total_amount").alias("total_amount"))
-    return per_item.join(best, ["the_year", "total_amount"], "left_semi").select(
-        "the_year", "item_id", "total_amount"
+    if k == 1:
+        best = per_item.groupBy("the_year").agg(F.max("total_amount").alias("total_amount"))
+        return per_item.join(best, ["the_year", "total_amount"], "left_semi").select(
+            "the_year", "item_id", "total_amount"
+        )
+    w = Window.partitionBy("the_year").orderBy(F.desc("total_amount"))
+    return (
+        per_item.withColumn("_rank", F.rank().over(w))
+        .where(F.col("_rank") <= k)
+        .select("the_year", "item_id", "total_amount")
     )
 
 

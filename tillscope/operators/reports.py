@@ -305,6 +305,14 @@ def year_to_date(sales: DataFrame) -> DataFrame:
     return monthly.withColumn("ytd_amount", F.sum("month_amount").over(w))
 
 
+def period_change(sales: DataFrame, months: int = 1) -> DataFrame:
+    """Each store's monthly revenue against its revenue ``months`` calendar months earlier.
+
+    ``prev_amount`` is NULL when that month had no sales; ``change`` is the difference.
+    """
+    return _store_month_against(sales, months)
+
+
 def _store_month_against(sales: DataFrame, months_back: int) -> DataFrame:
     monthly = (
         sales.groupBy("location_id", "year_month")

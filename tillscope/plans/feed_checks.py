@@ -11,10 +11,15 @@ from tillscope.sources.tables import read_parquet_table, read_sales_tables
 
 def late_deliveries(line_feed: DataFrame, threshold_seconds: int = 600) -> DataFrame:
     """Deliveries received more than ``threshold_seconds`` after the sale, with the delay."""
-    delay = (F.unix_micros("received_at") - F.unix_micros("sold_at")) / F.lit(1_000_000.0)
-    return line_feed.select(
-        "msg_id", "order_number", "row_num", "sold_at", "received_at", delay.alias("delay_seconds")
-    ).where(F.col("delay_seconds") > threshold_seconds)
+    delay_us = F.unix_micros("received_at") - F.unix_micros("sold_at")
+    return line_feed.where(delay_us > F.lit(threshold_seconds * 1_000_000)).select(
+        "msg_id",
+        "order_number",
+        "row_num",
+        "sold_at",
+        "received_at",
+        (delay_us / F.lit(1_000_000.0)).alias("delay_seconds"),
+    )
 
 
 def reconcile_feed(line_feed: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The packaged batch job: type the three tables, publish the sales fact and the yearly report.
 
-Run with ``spark-submit -m``-style module execution or ``python -m tillscope.plans.main``::
+Run with ``spark-submit tillscope/plans/main.py`` (the package zipped into ``--py-files``) or::
 
     python -m tillscope.plans.main --input <folder of tables> --output <output folder>
 

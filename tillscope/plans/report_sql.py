@@ -366,3 +366,148 @@ REFERENCE_SQL = {
     "duplicate_calendar_days": DUPLICATE_CALENDAR_DAYS,
     "calendar_gaps": CALENDAR_GAPS,
 }
+
+
+ITEM_PARETO_CLASSES = """
+WITH p AS (SELECT item_id, sum(amount) AS total_amount FROM sales_line
+           WHERE item_id IS NOT NULL GROUP BY item_id),
+r AS (SELECT item_id, total_amount,
+             row_number() OVER (ORDER BY total_amount DESC, item_id) AS rank,
+             sum(total_amount) OVER (ORDER BY total_amount DESC, item_id
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running,
+             sum(total_amount) OVER () AS grand
+      FROM p)
+SELECT item_id, total_amount, rank,
+       CASE WHEN grand > 0 THEN CAST(running AS DOUBLE) / CAST(grand AS DOUBLE) END AS cum_share,
+       CASE WHEN grand > 0 AND CAST(running AS DOUBLE) / CAST(grand AS DOUBLE) <= 0.8 THEN 'A'
+            WHEN grand > 0 AND CAST(running AS DOUBLE) / CAST(grand AS DOUBLE) <= 0.95 THEN 'B'
+            ELSE 'C' END AS abc
+FROM r
+"""
+
+# Expected value of each calendar column for a date ``dd``.
+_CALENDAR_RULES = {
+    "year_month": "(year(dd) * 100 + month(dd))::INT",
+    "the_year": "year(dd)::INT",
+    "month": "month(dd)::INT",
+    "day": "day(dd)::INT",
+    "weekday": "isodow(dd)::INT",
+    "week": "weekofyear(dd)::INT",
+    "quarter": "quarter(dd)::INT",
+    "period": "(CASE WHEN day(dd) <= 10 THEN 1 WHEN day(dd) <= 20 THEN 2 ELSE 3 END)::INT",
+    "half_month": "(CASE WHEN day(dd) <= 15 THEN 1 ELSE 2 END)::INT",
+}
+
+VALIDATE_CALENDAR = (
+    """
+WITH d AS (
+    SELECT DISTINCT *,
+           CASE WHEN regexp_full_match(date_id, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN try_strptime(date_id, '%Y-%m-%d')::DATE END AS dd
+    FROM calendar)
+SELECT DISTINCT * FROM (
+"""
+    + "\nUNION ALL\n".join(
+        f"SELECT date_id, '{c}' AS column_name, {c} AS stored, {rule} AS expected FROM d "
+        f"WHERE dd IS NOT NULL AND {c} IS DISTINCT FROM {rule}"
+        for c, rule in _CALENDAR_RULES.items()
+    )
+    + """
+UNION ALL
+SELECT date_id, 'date_id', NULL::INT, NULL::INT FROM d WHERE dd IS NULL)
+"""
+)
+
+CONFLICTING_ORDER_HEADERS = """
+SELECT order_number, count(*) AS variants,
+       list_sort(list_distinct(list(location_id))) AS locations,
+       list_sort(list_distinct(list(date_id))) AS date_ids
+FROM (SELECT DISTINCT order_number, location_id, date_id FROM sales_order)
+GROUP BY order_number HAVING count(*) >= 2
+"""
+
+DATA_QUALITY_SUMMARY = (
+    SALES_ROWS_CTE
+    + """
+SELECT 'header_copy' AS "check", (SELECT count(*) - count(DISTINCT order_number) FROM sales_order) AS row_count
+UNION ALL SELECT 'bad_day', (SELECT count(*) FROM dated_order WHERE day IS NULL)
+UNION ALL SELECT 'no_calendar_day', (SELECT count(*) FROM dated_order
+                                     WHERE day IS NOT NULL AND day NOT IN (SELECT date_id FROM calendar))
+UNION ALL SELECT 'no_lines', (SELECT count(DISTINCT order_number) FROM sales_order
+                              WHERE order_number NOT IN (SELECT order_number FROM sales_line))
+UNION ALL SELECT 'orphan_line', (SELECT count(*) FROM sales_line
+                                 WHERE order_number NOT IN (SELECT order_number FROM sales_order))
+UNION ALL SELECT 'line_key_repeat', (SELECT count(*) - count(DISTINCT (order_number, row_num)) FROM sales_line)
+UNION ALL SELECT 'amount_mismatch', (SELECT count(*) FROM sales_line WHERE abs(amount - quantity * price) > 0.05)
+UNION ALL SELECT 'zero_quantity', (SELECT count(*) FROM sales_line WHERE quantity = 0)
+UNION ALL SELECT 'zero_price', (SELECT count(*) FROM sales_line WHERE price = 0)
+UNION ALL SELECT 'null_item', (SELECT count(*) FROM sales_line WHERE item_id IS NULL)
+UNION ALL SELECT 'return_line', (SELECT count(*) FROM sales_line WHERE quantity < 0)
+"""
+)
+
+LATE_FEED_LINES = """
+SELECT msg_id, order_number, row_num, sold_at, received_at,
+       CAST(epoch_us(received_at) - epoch_us(sold_at) AS DOUBLE) / 1000000.0 AS delay_seconds
+FROM line_feed WHERE epoch_us(received_at) - epoch_us(sold_at) > 600000000
+"""
+
+RECONCILE_FEED_WITH_BATCH = (
+    SALES_ROWS_CTE
+    + """, feed AS (SELECT msg_id, any_value(order_number) AS order_number, any_value(amount) AS amount
+             FROM line_feed GROUP BY msg_id),
+fo AS (SELECT order_number, count(*) AS feed_lines, sum(amount) AS feed_amount FROM feed GROUP BY 1),
+bo AS (SELECT order_number, count(*) AS batch_lines, sum(amount) AS batch_amount FROM sales_line GROUP BY 1),
+start AS (SELECT CAST(timezone('UTC', min(sold_at)) AS DATE) AS d FROM line_feed),
+recent AS (SELECT DISTINCT o.order_number FROM dated_order o, start
+           WHERE o.day IS NOT NULL AND CAST(o.day AS DATE) >= start.d),
+scope AS (SELECT order_number FROM fo
+          UNION SELECT order_number FROM bo WHERE order_number IN (SELECT order_number FROM recent))
+SELECT s.order_number, coalesce(feed_lines, 0) AS feed_lines, coalesce(batch_lines, 0) AS batch_lines,
+       feed_amount, batch_amount,
+       CASE WHEN coalesce(batch_lines, 0) = 0 THEN 'feed_only'
+            WHEN coalesce(feed_lines, 0) = 0 THEN 'batch_only'
+            WHEN feed_lines <> batch_lines OR feed_amount IS DISTINCT FROM batch_amount THEN 'differs'
+            ELSE 'same' END AS status
+FROM scope s LEFT JOIN fo ON fo.order_number = s.order_number
+LEFT JOIN bo ON bo.order_number = s.order_number"""
+)
+
+PARAMETERIZED_SQL_REPORT = (
+    SALES_ROWS_CTE
+    + """SELECT location_id, month, count(DISTINCT order_number) AS order_count,
+       sum(amount) AS total_amount
+FROM sales WHERE the_year = 2023 GROUP BY location_id, month"""
+)
+
+PUSHDOWN_LINE_SCAN = """
+SELECT order_number, item_id, amount FROM sales_line WHERE amount >= 100.00 AND item_id IS NOT NULL
+"""
+
+PUBLISHED_SALES_FACT = (
+    SALES_ROWS_CTE
+    + """SELECT order_number, row_num, item_id, quantity, price, amount, location_id, date_id,
+       year_month, the_year, quarter, month, week, weekday FROM sales"""
+)
+
+LOAD_CALENDAR_TABLE = """
+SELECT date_id, year_month, the_year, month, day, weekday, week, quarter, period, half_month
+FROM calendar
+"""
+
+REFERENCE_SQL.update(
+    {
+        "item_pareto_classes": ITEM_PARETO_CLASSES,
+        "validate_calendar": VALIDATE_CALENDAR,
+        "conflicting_order_headers": CONFLICTING_ORDER_HEADERS,
+        "data_quality_summary": DATA_QUALITY_SUMMARY,
+        "late_feed_lines": LATE_FEED_LINES,
+        "reconcile_feed_with_batch": RECONCILE_FEED_WITH_BATCH,
+        "parameterized_sql_report": PARAMETERIZED_SQL_REPORT,
+        "pushdown_line_scan": PUSHDOWN_LINE_SCAN,
+        "publish_sales_fact": PUBLISHED_SALES_FACT,
+        "export_sales_object_store": PUBLISHED_SALES_FACT,
+        "load_calendar_table": LOAD_CALENDAR_TABLE,
+        "yearly_sales_report": SALES_BY_YEAR,
+    }
+)
