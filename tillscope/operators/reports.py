@@ -197,16 +197,17 @@ def item_price_history(sales: DataFrame) -> DataFrame:
 def new_items_by_month(sales: DataFrame) -> DataFrame:
     """How many items sold for the first time in each month.
 
-    An item's first sale is the smallest day among its rows; taking the minimum of a
-    (day, year_month) struct keeps that day's month in the same aggregate.
+    An item's first day is the smallest day among its rows; it counts in the month of every
+    sales row on that day (a calendar that repeats a day with two months puts it in both). The
+    day-to-month pairs are a small distinct table, joined back to the per-item first days.
     """
-    first = (
-        sales.where(F.col("item_id").isNotNull())
-        .groupBy("item_id")
-        .agg(F.min(F.struct("date_id", "year_month")).alias("first"))
-    )
-    return first.groupBy(F.col("first.year_month").alias("year_month")).agg(
-        F.count(F.lit(1)).alias("new_items")
+    rows = sales.where(F.col("item_id").isNotNull())
+    first = rows.groupBy("item_id").agg(F.min("date_id").alias("date_id"))
+    day_months = rows.select("date_id", "year_month").distinct()
+    return (
+        first.join(day_months, "date_id")
+        .groupBy("year_month")
+        .agg(F.count(F.lit(1)).alias("new_items"))
     )
 
 
