@@ -53,6 +53,17 @@ def tmp_out():
     return tempfile.mkdtemp(prefix="tillscope-test-")
 
 
+def plan_text(df) -> str:
+    """The physical plan Spark prints for ``df``."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
+
+
 def duck_connection(base_dir: str):
     import duckdb
 

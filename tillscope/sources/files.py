@@ -35,7 +35,11 @@ def read_table(
         raise ValueError(f"fmt must be one of {FORMATS}")
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = (
+            reader.option("header", "true")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+        )
     if fmt in TEXT_FORMATS:
         if on_bad_rows == "fail":
             reader = reader.option("mode", "FAILFAST")
@@ -81,7 +85,12 @@ def write_table(
         raise ValueError(f"fmt must be one of {FORMATS}")
     writer = df.write.format(fmt).mode(mode)
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        # Spark's CSV writer trims values by default; ids with outer spaces must stay as stored.
+        writer = (
+            writer.option("header", "true")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+        )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
         if mode == "overwrite":
