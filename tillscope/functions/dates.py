@@ -21,26 +21,61 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_day(c: str | Column) -> Column:
-    """Date value of a day key, or NULL when the text names no real date.
+def _day_parts(c: str | Column) -> tuple[Column, Column, Column, Column]:
+    """(year, month, day, valid) of a day key; ``valid`` is true only for a real date.
 
-    Spaces around the text are ignored. The shape is checked before parsing, so extra
-    characters, other separators and 5-digit years fail; impossible dates such as
-    ``2021-02-30`` fail in the strict parser.
+    The text is checked against the shape first; the parts are then read with ``try_`` accessors
+    and checked against the month lengths (with leap years), all as plain integer arithmetic,
+    so no date formatter runs per row and ANSI mode cannot raise on malformed text.
     """
     text = F.trim(_col(c))
-    return F.when(text.rlike(DAY_TEXT_PATTERN), F.try_to_date(text, "yyyy-M-d"))
+    parts = F.split(text, "-")
+    y = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    m = F.try_element_at(parts, F.lit(2)).try_cast("int")
+    d = F.try_element_at(parts, F.lit(3)).try_cast("int")
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    month_days = (
+        F.when(m == 2, F.when(leap, 29).otherwise(28))
+        .when(m.isin(4, 6, 9, 11), 30)
+        .otherwise(31)
+    )
+    valid = (
+        text.rlike(DAY_TEXT_PATTERN)
+        & m.between(1, 12)
+        & (d >= 1)
+        & (d <= month_days)
+    )
+    return y, m, d, F.coalesce(valid, F.lit(False))
 
 
 def normalize_day(c: str | Column) -> Column:
-    """The day key rewritten as ``yyyy-MM-dd``, or NULL when it names no real date."""
-    return F.date_format(parse_day(c), DAY_KEY_FORMAT)
+    """The day key rewritten as ``yyyy-MM-dd``, or NULL when it names no real date.
+
+    Spaces around the text are ignored. The shape must be a 4-digit year, '-', a 1- or 2-digit
+    month, '-', a 1- or 2-digit day; extra characters, other separators, 5-digit years and
+    impossible dates such as ``2021-02-30`` give NULL.
+    """
+    y, m, d, valid = _day_parts(c)
+    return F.when(
+        valid,
+        F.concat_ws(
+            "-",
+            F.lpad(y.cast("string"), 4, "0"),
+            F.lpad(m.cast("string"), 2, "0"),
+            F.lpad(d.cast("string"), 2, "0"),
+        ),
+    )
+
+
+def parse_day(c: str | Column) -> Column:
+    """Date value of a day key, or NULL when the text names no real date."""
+    return normalize_day(c).cast("date")
 
 
 def parse_day_key(c: str | Column) -> Column:
     """Date value of a key that must already be in canonical ``yyyy-MM-dd`` form."""
     text = _col(c)
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, DAY_KEY_FORMAT))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), parse_day(text))
 
 
 def iso_week_year(day: str | Column) -> Column:

@@ -6,7 +6,9 @@ An order reaches the calendar through its normalized day (:func:`tillscope.funct
 Plan shape: headers are joined to the calendar first (the calendar is a day dimension of fixed
 size, so Spark's size-checked broadcast applies, and a sort-merge join takes over if it ever grows
 beyond the threshold), then lines are joined to the dated headers on ``order_number``. Both sides
-of that second join grow with the data, so it is a shuffle join on the key; adaptive execution
+of that second join grow with the data, so it is pinned to a shuffle hash join on the key with
+the headers as the build side: Spark's broadcast estimate comes from compressed file sizes and
+would otherwise broadcast a whole fact table that merely compresses well. Adaptive execution
 splits a skewed order into several tasks.
 """
 
@@ -17,6 +19,10 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.dates import normalize_day
 
+# Join hint for joins whose two sides both grow with the data: shuffle both on the key and build
+# the hash table from the hinted (smaller per key) side, never broadcast.
+SHUFFLE_BUILD = "shuffle_hash"
+
 LINE_COLUMNS = ["order_number", "row_num", "item_id", "quantity", "price", "amount"]
 CALENDAR_ATTRIBUTES = [
     "year_month",
@@ -53,7 +59,7 @@ def join_order_lines(orders: DataFrame, lines: DataFrame, how: str = "inner") ->
     """Each header paired with each of its lines; ``how="left"`` keeps headers without lines."""
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    o = orders.select("order_number", "location_id", "date_id")
+    o = orders.select("order_number", "location_id", "date_id").hint(SHUFFLE_BUILD)
     line = lines.select(*LINE_COLUMNS)
     return o.join(line, "order_number", how).select(
         "order_number",
@@ -102,7 +108,11 @@ def join_sales(orders: DataFrame, lines: DataFrame, calendar: DataFrame) -> Data
         "period",
         "half_month",
     )
-    return lines.select(*LINE_COLUMNS).join(dated_orders, "order_number").select(*SALES_COLUMNS)
+    return (
+        lines.select(*LINE_COLUMNS)
+        .join(dated_orders.hint(SHUFFLE_BUILD), "order_number")
+        .select(*SALES_COLUMNS)
+    )
 
 
 def orders_with_items(orders: DataFrame, lines: DataFrame, items: list[str]) -> DataFrame:
@@ -114,6 +124,26 @@ def orders_with_items(orders: DataFrame, lines: DataFrame, items: list[str]) ->
     matching = lines.where(F.col("item_id").isin(list(items))).select("order_number")
     return (
         orders.select("order_number")
-        .join(matching, "order_number", "left_semi")
+        .join(matching.hint(SHUFFLE_BUILD), "order_number", "left_semi")
         .distinct()
     )
+
+
+ORDER_SALES_COLUMNS = [c for c in SALES_COLUMNS if c not in ("row_num", "item_id", "quantity", "price")]
+
+
+def join_order_sales(orders: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The sales fact at order grain: each order's line amounts summed before the join.
+
+    One row per (order, header, calendar day) triple with ``amount`` the sum of the order's
+    line amounts. Any report over order-level attributes (day, store, calendar) gives the same
+    sums and distinct-order counts from this as from :func:`join_sales`, because every line of
+    an order meets the same headers and days. The line aggregate is map-side combined and comes
+    out hash-partitioned on ``order_number``, so the join reuses that partitioning instead of
+    shuffling every line.
+    """
+    per_order = lines.groupBy("order_number").agg(F.sum("amount").alias("amount"))
+    dated_orders = join_order_calendar(orders, calendar).drop("day")
+    return per_order.join(dated_orders.hint(SHUFFLE_BUILD), "order_number").select(
+        *ORDER_SALES_COLUMNS
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import calendar_attributes, normalize_day, parse_day_key
-from tillscope.operators.joins import CALENDAR_ATTRIBUTES, LINE_COLUMNS
+from tillscope.operators.joins import CALENDAR_ATTRIBUTES, LINE_COLUMNS, SHUFFLE_BUILD
 
 
 def normalize_date_id(orders: DataFrame) -> DataFrame:
@@ -44,8 +44,8 @@ def find_unmatched(orders: DataFrame, lines: DataFrame, calendar: DataFrame) ->
     """
     header_keys = orders.select("order_number")
     line_keys = lines.select("order_number")
-    no_lines = header_keys.join(line_keys, "order_number", "left_anti")
-    no_order = line_keys.join(header_keys, "order_number", "left_anti")
+    no_lines = header_keys.join(line_keys.hint(SHUFFLE_BUILD), "order_number", "left_anti")
+    no_order = line_keys.join(header_keys.hint(SHUFFLE_BUILD), "order_number", "left_anti")
     dated = orders.select("order_number", normalize_day("date_id").alias("date_id"))
     no_date = dated.join(calendar.select("date_id"), "date_id", "left_anti").select(
         "order_number"
@@ -201,12 +201,12 @@ def data_quality_summary(
     no_lines = (
         orders.select("order_number")
         .distinct()
-        .join(lines.select("order_number"), "order_number", "left_anti")
+        .join(lines.select("order_number").hint(SHUFFLE_BUILD), "order_number", "left_anti")
         .agg(F.count(F.lit(1)).alias("no_lines"))
     )
     orphan_line = (
         lines.select("order_number")
-        .join(orders.select("order_number"), "order_number", "left_anti")
+        .join(orders.select("order_number").hint(SHUFFLE_BUILD), "order_number", "left_anti")
         .agg(F.count(F.lit(1)).alias("orphan_line"))
     )
     line_key_repeat = (

@@ -70,7 +70,7 @@ def location_rank_by_month(sales: DataFrame) -> DataFrame:
     per_store = (
         sales.where(F.col("location_id").isNotNull())
         .groupBy("year_month", "location_id")
-        .agg(F.sum("amount").alias("total_amount"))
+        .agg(F.sum("amount").cast("decimal(28,2)").alias("total_amount"))
     )
     w = Window.partitionBy("year_month").orderBy(F.desc("total_amount"))
     return per_store.withColumn("rank", F.rank().over(w))

@@ -30,10 +30,20 @@ PERIOD_GRAINS: dict[str, list[str]] = {
 }
 
 
+def revenue(col: str = "amount") -> Column:
+    """Exact sum of money as ``decimal(28,2)``.
+
+    Reports accept the sales fact at line grain or at order grain
+    (:func:`tillscope.operators.joins.join_order_sales`), whose amounts are already sums; the
+    cast keeps the result type the same for both.
+    """
+    return F.sum(col).cast("decimal(28,2)")
+
+
 def _orders_and_revenue() -> list[Column]:
     return [
         F.count_distinct("order_number").alias("order_count"),
-        F.sum("amount").alias("total_amount"),
+        revenue().alias("total_amount"),
     ]
 
 
@@ -63,7 +73,7 @@ def sales_rollup(sales: DataFrame, levels: tuple[str, ...] = ("the_year", "quart
     counted from the right (for year/quarter/month: 1, 3 and 7 for the grand total).
     """
     return sales.rollup(*levels).agg(
-        F.grouping_id().alias("level"), F.sum("amount").alias("total_amount")
+        F.grouping_id().alias("level"), revenue().alias("total_amount")
     ).select(*levels, "level", "total_amount")
 
 
@@ -73,7 +83,7 @@ def sales_cube(sales: DataFrame, dims: tuple[str, ...] = ("the_year", "location_
     Lines are first summed per (dims, order) so that the cube's row expansion runs over orders,
     not lines. ``level`` tells a rolled-up NULL from a stored NULL.
     """
-    per_order = sales.groupBy(*dims, "order_number").agg(F.sum("amount").alias("amount"))
+    per_order = sales.groupBy(*dims, "order_number").agg(revenue().alias("amount"))
     return per_order.cube(*dims).agg(
         F.grouping_id().alias("level"),
         F.count_distinct("order_number").alias("order_count"),
@@ -115,7 +125,7 @@ def sales_by_item(lines: DataFrame) -> DataFrame:
 
 def order_totals_by_year(sales: DataFrame) -> DataFrame:
     """Each order's revenue within each year."""
-    return sales.groupBy("the_year", "order_number").agg(F.sum("amount").alias("order_amount"))
+    return sales.groupBy("the_year", "order_number").agg(revenue().alias("order_amount"))
 
 
 def max_order_by_year(sales: DataFrame) -> DataFrame:
@@ -222,7 +232,7 @@ def location_year_pivot(sales: DataFrame, years: tuple[int, ...] = (2020, 2021,
         sales.where(F.col("the_year").isin(list(years)))
         .groupBy("location_id")
         .pivot("the_year", list(years))
-        .agg(F.sum("amount"))
+        .agg(revenue())
     )
     return pivoted.select(
         "location_id", *[F.col(f"`{y}`").alias(f"amount_{y}") for y in years]
@@ -299,7 +309,7 @@ def year_to_date(sales: DataFrame) -> DataFrame:
 
     The window runs over monthly aggregates, so a partition holds at most twelve rows.
     """
-    monthly = sales.groupBy("the_year", "month").agg(F.sum("amount").alias("month_amount"))
+    monthly = sales.groupBy("the_year", "month").agg(revenue().alias("month_amount"))
     w = Window.partitionBy("the_year").orderBy("month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -317,7 +327,7 @@ def period_change(sales: DataFrame, months: int = 1) -> DataFrame:
 def _store_month_against(sales: DataFrame, months_back: int) -> DataFrame:
     monthly = (
         sales.groupBy("location_id", "year_month")
-        .agg(F.sum("amount").alias("amount"))
+        .agg(revenue().alias("amount"))
         .withColumn("_mi", month_index("year_month"))
     )
     # A range frame of exactly one month index: empty (NULL) when that month had no sales,
@@ -345,7 +355,7 @@ def trailing_7day_sales_by_location(sales: DataFrame) -> DataFrame:
 
     A range frame over the day number counts days without sales as zero.
     """
-    daily = sales.groupBy("location_id", "date_id").agg(F.sum("amount").alias("day_amount"))
+    daily = sales.groupBy("location_id", "date_id").agg(revenue().alias("day_amount"))
     w = (
         Window.partitionBy("location_id")
         .orderBy(F.unix_date(F.to_date("date_id")))

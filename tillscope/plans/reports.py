@@ -20,6 +20,12 @@ def _sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return joins.join_sales(t.orders, t.lines, t.calendar)
 
 
+def _order_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sales fact at order grain, for reports that need no line attributes."""
+    t = read_sales_tables(spark, base_dir)
+    return joins.join_order_sales(t.orders, t.lines, t.calendar)
+
+
 def _tables(spark: SparkSession, base_dir: str) -> SalesTables:
     return read_sales_tables(spark, base_dir)
 
@@ -72,52 +78,52 @@ def filter_sales(
 
 def sales_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct orders and revenue per calendar year."""
-    return reports.sales_by_year(_sales(spark, base_dir))
+    return reports.sales_by_year(_order_sales(spark, base_dir))
 
 
 def sales_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct orders and revenue per calendar day."""
-    return reports.sales_by_period(_sales(spark, base_dir), "day")
+    return reports.sales_by_period(_order_sales(spark, base_dir), "day")
 
 
 def sales_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct orders and revenue per day of the week across all years."""
-    return reports.sales_by_period(_sales(spark, base_dir), "weekday")
+    return reports.sales_by_period(_order_sales(spark, base_dir), "weekday")
 
 
 def sales_by_iso_week(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct orders and revenue per ISO week-year and week."""
-    return reports.sales_by_period(_sales(spark, base_dir), "iso_week")
+    return reports.sales_by_period(_order_sales(spark, base_dir), "iso_week")
 
 
 def sales_by_ten_day_period(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct orders and revenue per third of each month."""
-    return reports.sales_by_period(_sales(spark, base_dir), "ten_day_period")
+    return reports.sales_by_period(_order_sales(spark, base_dir), "ten_day_period")
 
 
 def sales_by_half_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct orders and revenue per half of each month."""
-    return reports.sales_by_period(_sales(spark, base_dir), "half_month")
+    return reports.sales_by_period(_order_sales(spark, base_dir), "half_month")
 
 
 def sales_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct orders and revenue per calendar month."""
-    return reports.sales_by_period(_sales(spark, base_dir), "month")
+    return reports.sales_by_period(_order_sales(spark, base_dir), "month")
 
 
 def sales_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct orders and revenue per quarter of each year."""
-    return reports.sales_by_period(_sales(spark, base_dir), "quarter")
+    return reports.sales_by_period(_order_sales(spark, base_dir), "quarter")
 
 
 def sales_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue subtotals down year, quarter, month, with a grand total."""
-    return reports.sales_rollup(_sales(spark, base_dir))
+    return reports.sales_rollup(_order_sales(spark, base_dir))
 
 
 def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue and orders for every combination of year and store, with subtotals."""
-    return reports.sales_cube(_sales(spark, base_dir))
+    return reports.sales_cube(_order_sales(spark, base_dir))
 
 
 def sales_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,12 +133,12 @@ def sales_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def max_order_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """The largest order total in each year."""
-    return reports.max_order_by_year(_sales(spark, base_dir))
+    return reports.max_order_by_year(_order_sales(spark, base_dir))
 
 
 def average_order_value_by_location_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average order value per store and year."""
-    return reports.average_order_value_by_location_year(_sales(spark, base_dir))
+    return reports.average_order_value_by_location_year(_order_sales(spark, base_dir))
 
 
 def item_share_of_year(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,7 +158,7 @@ def new_items_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def location_year_pivot(spark: SparkSession, base_dir: str, years: tuple[int, ...] = (2020, 2021, 2022, 2023, 2024)) -> DataFrame:
     """One row per store with its revenue per year side by side."""
-    return reports.location_year_pivot(_sales(spark, base_dir), years)
+    return reports.location_year_pivot(_order_sales(spark, base_dir), years)
 
 
 def approx_distinct_items_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,27 +168,27 @@ def approx_distinct_items_by_month(spark: SparkSession, base_dir: str) -> DataFr
 
 def approx_order_value_quantiles_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated median and 90th percentile of order value per year."""
-    return reports.approx_order_value_quantiles_by_year(_sales(spark, base_dir))
+    return reports.approx_order_value_quantiles_by_year(_order_sales(spark, base_dir))
 
 
 def year_to_date(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly revenue with a running total restarting each year."""
-    return reports.year_to_date(_sales(spark, base_dir))
+    return reports.year_to_date(_order_sales(spark, base_dir))
 
 
 def month_over_month_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each store's monthly revenue against the month before."""
-    return reports.month_over_month_by_location(_sales(spark, base_dir))
+    return reports.month_over_month_by_location(_order_sales(spark, base_dir))
 
 
 def year_over_year_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each store's monthly revenue against the same month a year before."""
-    return reports.year_over_year_by_location(_sales(spark, base_dir))
+    return reports.year_over_year_by_location(_order_sales(spark, base_dir))
 
 
 def trailing_7day_sales_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each store's daily revenue with its trailing seven-day total."""
-    return reports.trailing_7day_sales_by_location(_sales(spark, base_dir))
+    return reports.trailing_7day_sales_by_location(_order_sales(spark, base_dir))
 
 
 # --- line-only reports ------------------------------------------------------------------------
@@ -233,7 +239,7 @@ def top_items_by_location(spark: SparkSession, base_dir: str, k: int = 5) -> Dat
 
 def location_rank_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stores ranked by revenue within each month."""
-    return ranking.location_rank_by_month(_sales(spark, base_dir))
+    return ranking.location_rank_by_month(_order_sales(spark, base_dir))
 
 
 def item_pareto_classes(spark: SparkSession, base_dir: str) -> DataFrame:
