@@ -30,6 +30,23 @@ def test_renumbered_lines_run_one_to_n_and_keep_rows(spark, sf001):
     ).count() == 0
 
 
+def test_positions_spread_a_hot_order_over_slices(spark, sf0001):
+    from pyspark.sql import Window
+
+    from tillscope.operators.ranking import renumber_lines
+
+    lines = read_sales_tables(spark, sf0001).lines
+    # A made-up order holding half of all rows, so it spans several range slices.
+    hot = lines.withColumn("order_number", F.lit("HOT-ORDER"))
+    data = lines.unionByName(hot)
+    got = renumber_lines(data)
+    w = Window.partitionBy("order_number").orderBy(
+        *[F.asc_nulls_first(c) for c in ["row_num", "item_id", "quantity", "price", "amount"]]
+    )
+    want = data.withColumn("line_no", F.row_number().over(w))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_item_set_algebra(spark, sf001):
     either = {r.item_id for r in report_jobs.items_in_either_year(spark, sf001).collect()}
     both = {r.item_id for r in report_jobs.items_in_both_years(spark, sf001).collect()}

@@ -3,9 +3,9 @@
 Ids match exactly as stored: case and spaces count, and repeated rows on either side multiply.
 An order reaches the calendar through its normalized day (:func:`tillscope.functions.normalize_day`).
 
-Plan shape: headers are joined to the calendar first (the calendar is a day dimension of fixed
-size, so Spark's size-checked broadcast applies, and a sort-merge join takes over if it ever grows
-beyond the threshold), then lines are joined to the dated headers on ``order_number``. Both sides
+Plan shape: headers are joined to the calendar first (the calendar is a day dimension; it is
+broadcast after its row count is checked against a bound, and joined by sort-merge if it ever
+exceeds it), then lines are joined to the dated headers on ``order_number``. Both sides
 of that second join grow with the data, so it is pinned to a shuffle hash join on the key with
 the headers as the build side: Spark's broadcast estimate comes from compressed file sizes and
 would otherwise broadcast a whole fact table that merely compresses well. Adaptive execution
@@ -23,6 +23,19 @@ from tillscope.functions.dates import normalize_day
 # the hash table from the hinted (smaller per key) side, never broadcast.
 SHUFFLE_BUILD = "shuffle_hash"
 
+# Most calendar rows broadcast to every task: a day dimension of 100,000 rows covers 270 years.
+CALENDAR_BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else left to a shuffle.
+
+    The row count is checked with one small job (for Parquet it is answered from file footers),
+    so a dimension that grows past its bound falls back to a sort-merge join instead of being
+    shipped to every task.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df.hint("merge")
+
 LINE_COLUMNS = ["order_number", "row_num", "item_id", "quantity", "price", "amount"]
 CALENDAR_ATTRIBUTES = [
     "year_month",
@@ -82,7 +95,9 @@ def join_order_calendar(orders: DataFrame, calendar: DataFrame) -> DataFrame:
         orders.select("order_number", "location_id", normalize_day("date_id").alias("date_id"))
         .where(F.col("date_id").isNotNull())
     )
-    cal = calendar.select("date_id", *CALENDAR_ATTRIBUTES)
+    cal = broadcast_if_bounded(
+        calendar.select("date_id", *CALENDAR_ATTRIBUTES), CALENDAR_BROADCAST_MAX_ROWS
+    )
     return dated.join(cal, "date_id").select(
         "order_number", "location_id", "date_id", *CALENDAR_ATTRIBUTES
     )

@@ -160,19 +160,56 @@ def item_pareto_classes(lines: DataFrame, a_share: float = 0.8, b_share: float =
     )
 
 
+def positions_within(df: DataFrame, key: str, order: list[Column], name: str = "position",
+                     partitions: int | None = None) -> DataFrame:
+    """1-based position of each row within its ``key`` group, in ``order``, for any group size.
+
+    A per-key window would send a whole group to one task, so a key holding a large share of
+    the rows would stall the job. Instead the rows are range partitioned on (key, order) and
+    checkpointed: every slice is a contiguous run of the total order, and only the keys at slice
+    borders can span slices (at most two per slice). Rows are numbered inside their slice, and
+    a border key's earlier slices supply its offset from a table of at most a few rows per
+    slice, which is what gets broadcast.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = checkpoint_reliably(
+        df.repartitionByRange(n, F.asc(key), *order).withColumn("_slice", F.spark_partition_id())
+    )
+    edges = sliced.groupBy("_slice").agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
+    border_keys = edges.select(F.explode(F.array("lo", "hi")).alias(key)).distinct()
+    # Rows of each border key per slice: bounded by two keys per slice times the slices.
+    border_counts = sliced.join(F.broadcast(border_keys), key, "left_semi").groupBy(key, "_slice").agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = border_counts.select(
+        key, "_slice", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")
+    )
+    local = Window.partitionBy("_slice", key).orderBy(*order)
+    return (
+        sliced.join(F.broadcast(offsets), [key, "_slice"], "left")
+        .withColumn(name, (F.row_number().over(local) + F.coalesce("_offset", F.lit(0))).cast("int"))
+        .drop("_slice", "_offset")
+    )
+
+
 def renumber_lines(lines: DataFrame) -> DataFrame:
     """Unique positions ``line_no`` 1..n within each order, keeping the stored order of positions.
 
     Rows are numbered by row_num, then item_id, quantity, price and amount, NULL first. Rows
-    equal in all of these are interchangeable, so any of their orders is correct.
+    equal in all of these are interchangeable, so any of their orders is correct. Numbering
+    runs slice by slice (:func:`positions_within`), so one very large order is spread over
+    many tasks.
     """
-    w = Window.partitionBy("order_number").orderBy(
+    order = [
         F.asc_nulls_first("row_num"),
         F.asc_nulls_first("item_id"),
         F.asc_nulls_first("quantity"),
         F.asc_nulls_first("price"),
         F.asc_nulls_first("amount"),
+    ]
+    cols = ["order_number", "row_num", "item_id", "quantity", "price", "amount"]
+    return positions_within(lines.select(*cols), "order_number", order, "line_no").select(
+        *cols, "line_no"
     )
-    return lines.select(
-        "order_number", "row_num", "item_id", "quantity", "price", "amount"
-    ).withColumn("line_no", F.row_number().over(w))
