@@ -204,16 +204,24 @@ def item_price_history(sales: DataFrame) -> DataFrame:
     )
 
 
-def new_items_by_month(sales: DataFrame) -> DataFrame:
+def new_items_by_month(sales: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """How many items sold for the first time in each month.
 
     An item's first day is the smallest day among its rows; it counts in the month of every
-    sales row on that day (a calendar that repeats a day with two months puts it in both). The
-    day-to-month pairs are a small distinct table, joined back to the per-item first days.
+    sales row on that day, that is of every calendar row of that day (a calendar that repeats a
+    day with two months puts it in both). With ``calendar`` given, the day-to-month pairs come
+    from it directly, a small bounded table, instead of a second pass over the sales rows.
     """
+    from tillscope.operators.joins import CALENDAR_BROADCAST_MAX_ROWS, broadcast_if_bounded
+
     rows = sales.where(F.col("item_id").isNotNull())
     first = rows.groupBy("item_id").agg(F.min("date_id").alias("date_id"))
-    day_months = rows.select("date_id", "year_month").distinct()
+    if calendar is not None:
+        day_months = broadcast_if_bounded(
+            calendar.select("date_id", "year_month").distinct(), CALENDAR_BROADCAST_MAX_ROWS
+        )
+    else:
+        day_months = rows.select("date_id", "year_month").distinct()
     return (
         first.join(day_months, "date_id")
         .groupBy("year_month")

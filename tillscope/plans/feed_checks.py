@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import parse_day
+from tillscope.operators.joins import SHUFFLE_BUILD
 from tillscope.sources.tables import read_parquet_table, read_sales_tables
 
 
@@ -47,9 +48,14 @@ def reconcile_feed(line_feed: DataFrame, lines: DataFrame, orders: DataFrame) ->
     feed_start = line_feed.agg(first_sale_day.alias("d")).first()["d"]
     dated = orders.select("order_number", parse_day("date_id").alias("day"))
     recent = dated.where(F.col("day") >= F.lit(feed_start)) if feed_start else dated.limit(0)
-    batch_scope = batch_orders.join(recent, "order_number", "left_semi").select("order_number")
+    # Every side below grows with the data, so the joins shuffle on the order key.
+    batch_scope = batch_orders.join(recent.hint(SHUFFLE_BUILD), "order_number", "left_semi").select(
+        "order_number"
+    )
     scope = feed_orders.select("order_number").union(batch_scope).distinct()
-    both = scope.join(feed_orders, "order_number", "left").join(batch_orders, "order_number", "left")
+    both = scope.join(feed_orders.hint(SHUFFLE_BUILD), "order_number", "left").join(
+        batch_orders.hint(SHUFFLE_BUILD), "order_number", "left"
+    )
     feed_lines = F.coalesce(F.col("feed_lines"), F.lit(0)).cast("bigint")
     batch_lines = F.coalesce(F.col("batch_lines"), F.lit(0)).cast("bigint")
     status = (

@@ -153,7 +153,8 @@ def item_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def new_items_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many items sold for the first time in each month."""
-    return reports.new_items_by_month(_sales(spark, base_dir))
+    t = _tables(spark, base_dir)
+    return reports.new_items_by_month(joins.join_sales(t.orders, t.lines, t.calendar), t.calendar)
 
 
 def location_year_pivot(spark: SparkSession, base_dir: str, years: tuple[int, ...] = (2020, 2021, 2022, 2023, 2024)) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillscope.sources.tables import read_sales_tables
 
 # Revenue and distinct orders per store and month for one year. The order day is normalized in
-# SQL exactly as :func:`tillscope.functions.normalize_day` does.
+# SQL exactly as :func:`tillscope.functions.normalize_day` does. Headers and lines both grow with
+# the data, so the hint keeps their join a shuffle join built on the headers.
 STORE_MONTH_REPORT_SQL = """
 WITH dated_order AS (
     SELECT order_number, location_id,
@@ -23,7 +24,7 @@ WITH dated_order AS (
                'yyyy-MM-dd') AS day
     FROM sales_order
 )
-SELECT o.location_id, c.month,
+SELECT /*+ SHUFFLE_HASH(o) */ o.location_id, c.month,
        count(DISTINCT l.order_number) AS order_count,
        sum(l.amount) AS total_amount
 FROM sales_line l
