@@ -17,11 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 # small partitions, splits skewed join partitions and turns joins against small runtime results
 # into broadcasts. The broadcast threshold is Spark's size check: a side is broadcast only when
 # its measured or estimated size is below it, and sort-merge join is used beyond it.
+#
+# Partition sizing: scans split files into 256 MB input partitions and adaptive execution
+# coalesces shuffle output toward 256 MB per task, so ``spark.sql.shuffle.partitions`` can be set
+# high (for example 8,000 for 100 TB of lines) and is trimmed at runtime to what the data needs.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(10 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
