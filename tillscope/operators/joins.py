@@ -136,7 +136,8 @@ def orders_with_items(orders: DataFrame, lines: DataFrame, items: list[str]) ->
     A semi join: each header survives once however many of its lines match, then the order
     numbers are deduplicated (repeated headers collapse).
     """
-    matching = lines.where(F.col("item_id").isin(list(items))).select("order_number")
+    # Duplicates do not change a semi join; dropping them map-side shrinks the shuffle.
+    matching = lines.where(F.col("item_id").isin(list(items))).select("order_number").distinct()
     return (
         orders.select("order_number")
         .join(matching.hint(SHUFFLE_BUILD), "order_number", "left_semi")

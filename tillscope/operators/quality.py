@@ -42,8 +42,9 @@ def find_unmatched(orders: DataFrame, lines: DataFrame, calendar: DataFrame) ->
     ``no_lines``: a header's order has no line. ``no_order``: a line's order has no header.
     ``no_date``: a header's day is not a real date or is missing from the calendar.
     """
-    header_keys = orders.select("order_number")
-    line_keys = lines.select("order_number")
+    # Distinct keys first: the anti joins then shuffle one row per order and task, not per line.
+    header_keys = orders.select("order_number").distinct()
+    line_keys = lines.select("order_number").distinct()
     no_lines = header_keys.join(line_keys.hint(SHUFFLE_BUILD), "order_number", "left_anti")
     no_order = line_keys.join(header_keys.hint(SHUFFLE_BUILD), "order_number", "left_anti")
     dated = orders.select("order_number", normalize_day("date_id").alias("date_id"))
