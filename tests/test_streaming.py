@@ -135,3 +135,21 @@ def test_order_line_join_pairs_within_the_hour(spark, tmp_out):
     run(feeds.append_to_files(joined, out, f"{tmp_out}/ck"))
     got = sorted((r["order_msg_id"], r["line_msg_id"], r["location_id"]) for r in spark.read.parquet(out).collect())
     assert got == [(10, 1, "S1"), (11, 3, None)]
+
+
+def test_enrichment_with_a_kept_static_side(spark, tmp_out):
+    from tillscope.operators.calendar import build_calendar
+
+    orders = spark.createDataFrame(
+        [("O1", "S1", "2024-10-1"), ("O1", "S2", "2024-10-01"), ("O2", "S3", "2024-02-30")],
+        "order_number string, location_id string, date_id string",
+    )
+    calendar = build_calendar(spark, "2024-09-01", "2024-10-31")
+    land = Landing(f"{tmp_out}/in", feeds.LINE_FEED_SCHEMA)
+    land.land([line(1, "O1", "A", "1.00", at(0), at(1)), line(2, "O2", "A", "1.00", at(0), at(1))])
+    land.land([line(3, "O3", "A", "1.00", at(0), at(2)), line(4, "O1", "B", "2.00", at(0), at(2))])
+    out = f"{tmp_out}/out"
+    enriched = feeds.enrich_lines(stream(spark, land.path), orders, calendar, refresh_static=False)
+    run(feeds.append_to_files(enriched, out, f"{tmp_out}/ck"))
+    got = sorted((r["msg_id"], r["location_id"], r["date_id"]) for r in spark.read.parquet(out).collect())
+    assert got == [(1, "S1", "2024-10-01"), (1, "S2", "2024-10-01"), (4, "S1", "2024-10-01"), (4, "S2", "2024-10-01")]

@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,7 +73,21 @@ def read_feed(
 # --- stream-static -----------------------------------------------------------------------------
 
 
-def enrich_lines(lines: DataFrame, orders: DataFrame, calendar: DataFrame) -> DataFrame:
+def _static(df: DataFrame, refresh_static: bool) -> DataFrame:
+    """The static side of a stream-static join.
+
+    By default Spark re-reads it for every micro-batch, so headers that arrive while the stream
+    runs are seen. With ``refresh_static=False`` the prepared side is kept on the executors
+    (memory, spilling to disk, recomputed from its lineage if an executor is lost), so each
+    micro-batch only probes it; adaptive execution then broadcasts the small micro-batch by its
+    measured size rather than shuffling the static table.
+    """
+    return df if refresh_static else df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def enrich_lines(
+    lines: DataFrame, orders: DataFrame, calendar: DataFrame, refresh_static: bool = True
+) -> DataFrame:
     """Add each live line's store, normalized day and calendar year/month from static tables.
 
     Lines whose order has no header or no calendar day drop out; repeated headers multiply.
@@ -82,7 +97,7 @@ def enrich_lines(lines: DataFrame, orders: DataFrame, calendar: DataFrame) -> Da
     dated = join_order_calendar(orders, calendar).select(
         "order_number", "location_id", "date_id", "the_year", "year_month"
     )
-    return lines.join(dated, "order_number").select(
+    return lines.join(_static(dated, refresh_static), "order_number").select(
         "msg_id",
         "order_number",
         "row_num",
@@ -98,9 +113,10 @@ def enrich_lines(lines: DataFrame, orders: DataFrame, calendar: DataFrame) -> Da
     )
 
 
-def lines_with_store(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def lines_with_store(lines: DataFrame, orders: DataFrame, refresh_static: bool = True) -> DataFrame:
     """Live lines paired with every static header of the same order (store added)."""
-    return lines.join(orders.select("order_number", "location_id"), "order_number")
+    stores = _static(orders.select("order_number", "location_id"), refresh_static)
+    return lines.join(stores, "order_number")
 
 
 # --- event-time windows ------------------------------------------------------------------------
@@ -157,13 +173,17 @@ def distinct_orders_per_window(
 
 
 def daily_store_totals(
-    lines: DataFrame, orders: DataFrame, lateness: str = "24 hours", time_col: str = "sold_at"
+    lines: DataFrame,
+    orders: DataFrame,
+    lateness: str = "24 hours",
+    time_col: str = "sold_at",
+    refresh_static: bool = True,
 ) -> DataFrame:
     """Revenue and line count per store and UTC day, store taken from the static headers."""
     # The watermark is taken before the join, so the event-time clock also advances on lines
     # whose header is not known.
     return (
-        lines_with_store(lines.withWatermark(time_col, lateness), orders)
+        lines_with_store(lines.withWatermark(time_col, lateness), orders, refresh_static)
         .groupBy("location_id", F.window(time_col, "1 day").alias("d"))
         .agg(
             F.count(F.lit(1)).alias("line_count"),
@@ -185,9 +205,9 @@ def item_running_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def store_running_totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def store_running_totals(lines: DataFrame, orders: DataFrame, refresh_static: bool = True) -> DataFrame:
     """Running line count and amount per store, store taken from the static headers."""
-    return lines_with_store(lines, orders).groupBy("location_id").agg(
+    return lines_with_store(lines, orders, refresh_static).groupBy("location_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
     )
