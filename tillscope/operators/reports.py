@@ -165,8 +165,13 @@ def item_share_of_year(sales: DataFrame) -> DataFrame:
     )
 
 
-def returns_by_item(lines: DataFrame) -> DataFrame:
-    """Units sold, units returned, returned revenue and return rate per item."""
+def returns_by(df: DataFrame, key: str) -> DataFrame:
+    """Units sold, units returned, returned revenue and return rate per ``key`` value.
+
+    Sold units sum positive quantities, returned units negate the sum of negative ones, and
+    returned revenue negates the amounts of returned lines (0 when there are none). Lines with
+    quantity 0 count in neither. The rate is NULL when nothing was sold.
+    """
     q = F.col("quantity")
     sold = F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0)).cast("bigint")
     returned = F.coalesce(-F.sum(F.when(q < 0, q)), F.lit(0)).cast("bigint")
@@ -174,8 +179,7 @@ def returns_by_item(lines: DataFrame) -> DataFrame:
         -F.sum(F.when(q < 0, F.col("amount"))), F.lit(0).cast("decimal(28,2)")
     ).cast("decimal(28,2)")
     return (
-        lines.where(F.col("item_id").isNotNull())
-        .groupBy("item_id")
+        df.groupBy(key)
         .agg(
             sold.alias("sold_units"),
             returned.alias("returned_units"),
@@ -191,6 +195,16 @@ def returns_by_item(lines: DataFrame) -> DataFrame:
     )
 
 
+def returns_by_item(lines: DataFrame) -> DataFrame:
+    """Units sold, units returned, returned revenue and return rate per item (non-NULL)."""
+    return returns_by(lines.where(F.col("item_id").isNotNull()), "item_id")
+
+
+def returns_by_location(sales: DataFrame) -> DataFrame:
+    """Units sold, units returned, returned revenue and return rate per store (NULL is one)."""
+    return returns_by(sales, "location_id")
+
+
 def item_price_history(sales: DataFrame) -> DataFrame:
     """Each price an item sold at (price above zero), with first and last day and line count."""
     return (
@@ -204,6 +218,27 @@ def item_price_history(sales: DataFrame) -> DataFrame:
     )
 
 
+def item_price_changes(sales: DataFrame) -> DataFrame:
+    """Each change of an item's selling price: the day the new price was first seen.
+
+    The price periods of :func:`item_price_history` are ordered per item by first day (then
+    price); each period after the first gives one row with the price before it. The window runs
+    over one item's distinct prices, a handful of rows, never over its sales.
+    """
+    periods = item_price_history(sales)
+    w = Window.partitionBy("item_id").orderBy("first_day", "price")
+    return (
+        periods.withColumn("old_price", F.lag("price").over(w))
+        .where(F.col("old_price").isNotNull())
+        .select(
+            "item_id",
+            F.col("first_day").alias("change_day"),
+            "old_price",
+            F.col("price").alias("new_price"),
+        )
+    )
+
+
 def new_items_by_month(sales: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """How many items sold for the first time in each month.
 

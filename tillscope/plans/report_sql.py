@@ -495,8 +495,32 @@ SELECT date_id, year_month, the_year, month, day, weekday, week, quarter, period
 FROM calendar
 """
 
+RETURNS_BY_LOCATION = (
+    SALES_ROWS_CTE
+    + """SELECT location_id,
+       coalesce(sum(CASE WHEN quantity > 0 THEN quantity END), 0) AS sold_units,
+       coalesce(-sum(CASE WHEN quantity < 0 THEN quantity END), 0) AS returned_units,
+       coalesce(-sum(CASE WHEN quantity < 0 THEN amount END), 0) AS returned_amount,
+       CASE WHEN coalesce(sum(CASE WHEN quantity > 0 THEN quantity END), 0) <> 0
+            THEN coalesce(-sum(CASE WHEN quantity < 0 THEN quantity END), 0)::DOUBLE
+                 / sum(CASE WHEN quantity > 0 THEN quantity END) END AS return_rate
+FROM sales GROUP BY location_id"""
+)
+
+ITEM_PRICE_CHANGES = (
+    SALES_ROWS_CTE
+    + """, p AS (SELECT item_id, price, min(date_id) AS first_day FROM sales
+           WHERE item_id IS NOT NULL AND price > 0 GROUP BY 1, 2)
+SELECT item_id, change_day, old_price, new_price FROM (
+    SELECT item_id, first_day AS change_day, price AS new_price,
+           lag(price) OVER (PARTITION BY item_id ORDER BY first_day, price) AS old_price
+    FROM p) WHERE old_price IS NOT NULL"""
+)
+
 REFERENCE_SQL.update(
     {
+        "returns_by_location": RETURNS_BY_LOCATION,
+        "item_price_changes": ITEM_PRICE_CHANGES,
         "item_pareto_classes": ITEM_PARETO_CLASSES,
         "validate_calendar": VALIDATE_CALENDAR,
         "conflicting_order_headers": CONFLICTING_ORDER_HEADERS,

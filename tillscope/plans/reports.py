@@ -151,6 +151,16 @@ def item_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.item_price_history(_sales(spark, base_dir))
 
 
+def item_price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each change of an item's selling price, with the old and new price."""
+    return reports.item_price_changes(_sales(spark, base_dir))
+
+
+def returns_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units sold, units returned and return rate per store."""
+    return reports.returns_by_location(_sales(spark, base_dir))
+
+
 def new_items_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many items sold for the first time in each month."""
     t = _tables(spark, base_dir)
