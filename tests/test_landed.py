@@ -31,6 +31,7 @@ LINE_JSON = [
     '{"orderNumber": "SO1", "rownum": 3, "itemId": "SKU2", "number": "1O", "price": 1, "amount": 1}',
     '{"orderNumber": "SO1", "rownum": ',
     "   ",
+    '{"orderNumber": "SO1", "order_number": "SO9", "rownum": 5, "itemId": "A", "number": 1, "price": 1, "amount": 1}',
 ]
 LINE_CSV = [
     "amount,price,NUMBER,item_id,rownum,orderNumber",
@@ -79,7 +80,7 @@ def test_line_files(spark):
         ("json", 2, "SO1", 2, None, -1, Decimal("3.50"), Decimal("-3.50")),
     ]
     assert sorted((r.file_path[-4:], r.line_no) for r in rejected.collect()) == [
-        (".csv", 4), (".csv", 5), ("json", 3), ("json", 4),
+        (".csv", 4), (".csv", 5), ("json", 3), ("json", 4), ("json", 6),
     ]
 
 

@@ -6,7 +6,7 @@ JSON lines (``.json``) or CSV with a header (``.csv``). Field names are the till
 (``orderNumber``, ``locationId``, ``dateId``; ``orderNumber``, ``rownum``, ``itemId``,
 ``number``, ``price``, ``amount``) and match ignoring case and underscores, in any column order.
 
-Every line is parsed by built-in SQL expressions (quote-aware split, ``from_json`` into a map),
+Every line is parsed by built-in SQL expressions (quote-aware split, ``from_json`` into map entries),
 so parsing stays in the JVM and scales with the number of lines. Each file's header is joined to
 its data lines on ``file_path``; Spark broadcasts the header table when it is small and
 shuffles otherwise. Lines that do not parse are returned separately as quarantine rows with
@@ -89,6 +89,16 @@ def _check_headers(headers: DataFrame, fields: list[str]) -> None:
         )
 
 
+def _named(field: str):
+    """A predicate on map entries: the entry's key names ``field`` (case and underscores aside)."""
+    key = field.replace("_", "").lower()
+
+    def matches(entry: Column) -> Column:
+        return _field_key(entry["key"]) == F.lit(key)
+
+    return matches
+
+
 def _quarantine(df: DataFrame) -> DataFrame:
     return df.select("file_path", "line_no", "raw")
 
@@ -152,13 +162,17 @@ def ingest_line_rows(rows: DataFrame, check_headers: bool = True) -> tuple[DataF
     nonblank = F.trim("line") != ""
     is_json = F.col("file_path").endswith(".json")
 
+    # Fields are looked up among the object's entries by loose name; a record where two keys
+    # name the same field is ambiguous and goes to quarantine (building a map keyed by the
+    # loose names would instead fail the whole job on the duplicate key).
     js = lines.where(is_json & nonblank).withColumn(
-        "_m",
-        F.transform_keys(F.from_json("line", "map<string,string>"), lambda k, v: _field_key(k)),
+        "_e", F.map_entries(F.from_json("line", "map<string,string>"))
     )
-    get = {f: F.col("_m")[_field_key(F.lit(f))] for f in LINE_FIELDS}
+    matches = {f: F.filter("_e", _named(f)) for f in LINE_FIELDS}
+    get = {f: F.try_element_at(m, F.lit(1))["value"] for f, m in matches.items()}
+    unambiguous = F.greatest(*[F.size(m) for m in matches.values()]) <= 1
     js_valid, js_values = _typed_line(*[get[f] for f in LINE_FIELDS])
-    js_ok = F.col("_m").isNotNull() & js_valid
+    js_ok = F.col("_e").isNotNull() & unambiguous & js_valid
     js_accepted = js.where(js_ok).select("file_path", "line_no", *js_values)
     js_rejected = _quarantine(js.where(~js_ok))
 
