@@ -111,7 +111,7 @@ def publish_sales_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_sales_fact(spark, base_dir, work_path(spark, "sales_fact"))
 
 
-def landed_sales_rows(spark: SparkSession, landed: DataFrame, calendar: DataFrame) -> tuple[DataFrame, DataFrame]:
+def landed_sales_rows(landed: DataFrame, calendar: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Fact rows built from landed till files, and the quarantined landed lines.
 
     Accepted lines are paired with the accepted headers of the same order (exact repeated
@@ -171,7 +171,7 @@ def write_refreshed_sales_fact(
     """
     landed = read_parquet_table(spark, base_dir, "landed_rows")
     calendar = read_sales_tables(spark, base_dir).calendar
-    new_rows, rejected = landed_sales_rows(spark, landed, calendar)
+    new_rows, rejected = landed_sales_rows(landed, calendar)
     rejected.write.mode("overwrite").parquet(quarantine_dir)
     return refresh_sales_fact(spark, table_dir, new_rows)
 
