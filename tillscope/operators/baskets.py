@@ -13,6 +13,8 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.session import checkpoint_reliably
+
 
 def baskets(lines: DataFrame) -> DataFrame:
     """One row per order with at least one item: (order_number, items)."""
@@ -60,8 +62,12 @@ def item_association_rules(
 def basket_item_suggestions(
     lines: DataFrame, min_support: float = 0.01, min_confidence: float = 0.1
 ) -> DataFrame:
-    """For each basket, the consequents of rules whose antecedent it contains, minus its items."""
-    b = baskets(lines)
+    """For each basket, the consequents of rules whose antecedent it contains, minus its items.
+
+    The baskets feed both the fit and the per-basket prediction, so they are built once and
+    checkpointed to the shared folder rather than grouped from the lines twice.
+    """
+    b = checkpoint_reliably(baskets(lines))
     model = fit_item_sets(b, min_support, min_confidence)
     return model.transform(b).select(
         "order_number", F.array_sort("suggestions").alias("suggestions")
