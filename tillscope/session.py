@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 # coalesces shuffle output toward 256 MB per task, so ``spark.sql.shuffle.partitions`` can be set
 # high (for example 8,000 for 100 TB of lines) and is trimmed at runtime to what the data needs.
 RECOMMENDED_CONF = {
+    # Checkpoints written to cut lineage are deleted by Spark once nothing references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
