@@ -7,8 +7,6 @@ place. Broken links are anti joins, which Spark plans as shuffle or broadcast jo
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -187,68 +185,61 @@ def data_quality_summary(
 
     header_copy, bad_day, no_calendar_day, no_lines, orphan_line, line_key_repeat,
     amount_mismatch, zero_quantity, zero_price, null_item, return_line.
+
+    Headers and lines are each reduced to one row per order number (map-side combined, so a
+    hot order is one partial row per task), the two per-order tables are full-outer-joined on
+    the order number they are already partitioned by, and a final one-row aggregate adds up
+    every check: one pass over each input table.
     """
-    day = normalize_day("date_id")
-    header_stats = orders.agg(
-        (F.count(F.lit(1)) - F.count_distinct("order_number")).alias("header_copy"),
-        F.count_if(day.isNull()).alias("bad_day"),
-    )
-    no_calendar_day = (
-        orders.select(day.alias("date_id"))
-        .where(F.col("date_id").isNotNull())
-        .join(calendar.select("date_id"), "date_id", "left_anti")
-        .agg(F.count(F.lit(1)).alias("no_calendar_day"))
-    )
-    no_lines = (
-        orders.select("order_number")
-        .distinct()
-        .join(lines.select("order_number").hint(SHUFFLE_BUILD), "order_number", "left_anti")
-        .agg(F.count(F.lit(1)).alias("no_lines"))
-    )
-    orphan_line = (
-        lines.select("order_number")
-        .join(orders.select("order_number").hint(SHUFFLE_BUILD), "order_number", "left_anti")
-        .agg(F.count(F.lit(1)).alias("orphan_line"))
+    from tillscope.operators.joins import CALENDAR_BROADCAST_MAX_ROWS, broadcast_if_bounded
+
+    days = broadcast_if_bounded(
+        calendar.select(F.col("date_id").alias("day")).distinct().withColumn("_known", F.lit(True)),
+        CALENDAR_BROADCAST_MAX_ROWS,
     )
-    line_key_repeat = (
-        lines.groupBy("order_number", "row_num")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.sum(F.col("n") - 1).alias("line_key_repeat"))
+    dated = orders.select("order_number", normalize_day("date_id").alias("day")).join(days, "day", "left")
+    per_order_headers = dated.groupBy("order_number").agg(
+        F.count(F.lit(1)).alias("_headers"),
+        F.count_if(F.col("day").isNull()).alias("_bad_day"),
+        F.count_if(F.col("day").isNotNull() & F.col("_known").isNull()).alias("_no_calendar"),
     )
     diff = F.abs(F.col("amount") - F.col("quantity") * F.col("price"))
     tol = F.lit(tolerance).cast("decimal(18,6)")
-    line_stats = lines.agg(
-        F.count_if(diff > tol).alias("amount_mismatch"),
-        F.count_if(F.col("quantity") == 0).alias("zero_quantity"),
-        F.count_if(F.col("price") == 0).alias("zero_price"),
-        F.count_if(F.col("item_id").isNull()).alias("null_item"),
-        F.count_if(F.col("quantity") < 0).alias("return_line"),
-    )
-
-    def rows(one_row: DataFrame, names: list[str]) -> DataFrame:
-        return one_row.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(n).alias("check"),
-                            F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("row_count"),
-                        )
-                        for n in names
-                    ]
-                )
-            ).alias("r")
-        ).select("r.check", "r.row_count")
-
-    parts = [
-        rows(header_stats, ["header_copy", "bad_day"]),
-        rows(no_calendar_day, ["no_calendar_day"]),
-        rows(no_lines, ["no_lines"]),
-        rows(orphan_line, ["orphan_line"]),
-        rows(line_key_repeat, ["line_key_repeat"]),
-        rows(
-            line_stats,
-            ["amount_mismatch", "zero_quantity", "zero_price", "null_item", "return_line"],
-        ),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    per_order_lines = lines.groupBy("order_number").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count_distinct("row_num").alias("_row_nums"),
+        F.count_if(diff > tol).alias("_mismatch"),
+        F.count_if(F.col("quantity") == 0).alias("_zero_q"),
+        F.count_if(F.col("price") == 0).alias("_zero_p"),
+        F.count_if(F.col("item_id").isNull()).alias("_null_item"),
+        F.count_if(F.col("quantity") < 0).alias("_returns"),
+    )
+    links = per_order_headers.join(per_order_lines, "order_number", "full_outer")
+    has_header, has_lines = F.col("_headers").isNotNull(), F.col("_lines").isNotNull()
+    checks = {
+        "header_copy": F.sum("_headers") - F.count_if(has_header),
+        "bad_day": F.sum("_bad_day"),
+        "no_calendar_day": F.sum("_no_calendar"),
+        "no_lines": F.count_if(has_header & ~has_lines),
+        "orphan_line": F.sum(F.when(~has_header, F.col("_lines"))),
+        "line_key_repeat": F.sum(F.col("_lines") - F.col("_row_nums")),
+        "amount_mismatch": F.sum("_mismatch"),
+        "zero_quantity": F.sum("_zero_q"),
+        "zero_price": F.sum("_zero_p"),
+        "null_item": F.sum("_null_item"),
+        "return_line": F.sum("_returns"),
+    }
+    totals = links.agg(*[c.alias(name) for name, c in checks.items()])
+    return totals.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("check"),
+                        F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias("row_count"),
+                    )
+                    for name in checks
+                ]
+            )
+        ).alias("r")
+    ).select("r.check", "r.row_count")
