@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import calendar_attributes, normalize_day, parse_day_key
-from tillscope.operators.joins import CALENDAR_ATTRIBUTES, LINE_COLUMNS, SHUFFLE_BUILD
+from tillscope.operators.joins import CALENDAR_ATTRIBUTES, LINE_COLUMNS
 
 
 def normalize_date_id(orders: DataFrame) -> DataFrame:
@@ -38,23 +38,36 @@ def find_unmatched(orders: DataFrame, lines: DataFrame, calendar: DataFrame) ->
     """Distinct (problem, order_number) for the three broken links.
 
     ``no_lines``: a header's order has no line. ``no_order``: a line's order has no header.
-    ``no_date``: a header's day is not a real date or is missing from the calendar.
+    ``no_date``: some header row of the order has a day that is not a real date or is missing
+    from the calendar.
+
+    Headers are reduced to one row per order (with whether any of its days is bad) and lines to
+    their distinct order numbers; both come out partitioned by order number, so the full outer
+    join between them needs no further shuffle, and each order emits its problems directly.
     """
-    # Distinct keys first: the anti joins then shuffle one row per order and task, not per line.
-    header_keys = orders.select("order_number").distinct()
-    line_keys = lines.select("order_number").distinct()
-    no_lines = header_keys.join(line_keys.hint(SHUFFLE_BUILD), "order_number", "left_anti")
-    no_order = line_keys.join(header_keys.hint(SHUFFLE_BUILD), "order_number", "left_anti")
-    dated = orders.select("order_number", normalize_day("date_id").alias("date_id"))
-    no_date = dated.join(calendar.select("date_id"), "date_id", "left_anti").select(
-        "order_number"
+    from tillscope.operators.joins import CALENDAR_BROADCAST_MAX_ROWS, broadcast_if_bounded
+
+    days = broadcast_if_bounded(
+        calendar.select(F.col("date_id").alias("day")).distinct().withColumn("_known", F.lit(True)),
+        CALENDAR_BROADCAST_MAX_ROWS,
     )
-    return (
-        no_lines.select(F.lit("no_lines").alias("problem"), "order_number")
-        .unionByName(no_order.select(F.lit("no_order").alias("problem"), "order_number"))
-        .unionByName(no_date.select(F.lit("no_date").alias("problem"), "order_number"))
-        .distinct()
+    headers = (
+        orders.select("order_number", normalize_day("date_id").alias("day"))
+        .join(days, "day", "left")
+        .groupBy("order_number")
+        .agg(F.max(F.col("_known").isNull()).alias("_bad_day"))
+    )
+    line_orders = lines.groupBy("order_number").agg(F.lit(True).alias("_has_lines"))
+    links = headers.join(line_orders, "order_number", "full_outer")
+    has_header, has_lines = F.col("_bad_day").isNotNull(), F.col("_has_lines").isNotNull()
+    problems = F.array_compact(
+        F.array(
+            F.when(has_header & ~has_lines, F.lit("no_lines")),
+            F.when(~has_header & has_lines, F.lit("no_order")),
+            F.when(has_header & F.col("_bad_day"), F.lit("no_date")),
+        )
     )
+    return links.select(F.explode(problems).alias("problem"), "order_number")
 
 
 def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
