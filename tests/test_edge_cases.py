@@ -11,6 +11,8 @@ from tillscope.operators import calendar as cal
 from tillscope.operators import joins, quality, ranking, reports
 from tillscope.sources.tables import MissingColumnError, load_calendar, load_sales_line, load_sales_order
 
+# Made-up headers and lines for the test: an unpadded day, an impossible day, a return, a zero
+# quantity, a repeated line number, a header without lines and a line without header.
 ORDERS = [
     ("A1", "NORTH", "2003-12-31"),
     ("A2", "SOUTH", "2003-1-5"),

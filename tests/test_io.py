@@ -36,6 +36,7 @@ def test_malformed_text_rows_are_kept_as_rejects_or_fail(spark, tmp_out):
 
 
 def test_partition_overwrite_replaces_only_touched_partitions(spark, tmp_out):
+    # Made-up rows for the test, one per month partition.
     df = spark.createDataFrame([(1, 202401), (2, 202402)], "v int, year_month int")
     path = f"{tmp_out}/t"
     files.write_table(df, path, partition_by=["year_month"])

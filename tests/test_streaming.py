@@ -43,6 +43,7 @@ class Landing:
 
 
 def line(msg_id, order, item, amount, sold, received, qty=1):
+    """A made-up feed message for the test."""
     return (msg_id, order, 1, item, qty, Decimal(amount), Decimal(amount), sold, received)
 
 
