@@ -38,17 +38,20 @@ def compare_item_sets(sales: DataFrame, first: int, second: int, op: str, by: st
 def items_in_every_location(sales: DataFrame) -> DataFrame:
     """Items with sales at every store that has sales (relational division by counting).
 
-    Each item's distinct-store count is compared with the number of stores through an equi-join
-    on the count, so nothing is collected to the driver.
+    One distinct (item, store) table over the sales rows gives both each item's number of
+    stores and the number of stores with any sale (NULL items included there), so the sales
+    rows are read once. Each item's count is compared with the store count through an
+    equi-join on the count, so nothing is collected to the driver.
     """
     pairs = (
-        sales.where(F.col("item_id").isNotNull() & F.col("location_id").isNotNull())
+        sales.where(F.col("location_id").isNotNull())
         .select("item_id", "location_id")
         .distinct()
     )
-    per_item = pairs.groupBy("item_id").agg(F.count(F.lit(1)).alias("stores"))
-    store_count = (
-        sales.where(F.col("location_id").isNotNull())
-        .agg(F.count_distinct("location_id").alias("stores"))
+    per_item = (
+        pairs.where(F.col("item_id").isNotNull())
+        .groupBy("item_id")
+        .agg(F.count(F.lit(1)).alias("stores"))
     )
+    store_count = pairs.agg(F.count_distinct("location_id").alias("stores"))
     return per_item.join(store_count, "stores", "left_semi").select("item_id")
