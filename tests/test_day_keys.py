@@ -21,10 +21,17 @@ def expected(text: str | None) -> str | None:
     if not SHAPE.match(t):
         return None
     y, m, d = (int(p) for p in t.split("-"))
+    if y == 0:
+        # Year 0 (1 BC in the proleptic calendar) is valid but outside Python's date range;
+        # it is a leap year, so it has the same month lengths as year 2000.
+        y, shown = 2000, 0
+    else:
+        shown = y
     try:
-        return dt.date(y, m, d).isoformat() if y >= 1 else None
+        day = dt.date(y, m, d)
     except ValueError:
         return None
+    return f"{shown:04d}-{day.month:02d}-{day.day:02d}"
 
 
 digits = st.text(alphabet="0123456789", min_size=1, max_size=3)
@@ -32,7 +39,7 @@ keys = st.one_of(
     st.none(),
     st.builds(
         lambda y, m, d, sep, pad_l, pad_r: f"{' ' * pad_l}{y}{sep}{m}{sep}{d}{' ' * pad_r}",
-        st.integers(1, 9999).map(lambda y: f"{y:04d}"),
+        st.integers(0, 9999).map(lambda y: f"{y:04d}"),
         st.integers(0, 14).map(str) | digits,
         st.integers(0, 32).map(str) | digits,
         st.sampled_from(["-", "-", "-", "/", "."]),
@@ -52,6 +59,7 @@ def test_normalize_day_matches_python_calendar(spark, texts):
 
 
 def test_leap_years_and_month_ends(spark):
-    texts = ["2000-2-29", "1900-02-29", "2024-02-29", "2023-02-29", "2024-4-31", "2024-12-31", "2024-00-10"]
+    texts = ["2000-2-29", "1900-02-29", "2024-02-29", "2023-02-29", "2024-4-31", "2024-12-31", "2024-00-10", "0000-2-29"]
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "d string").select(normalize_day("d")).collect()]
-    assert got == ["2000-02-29", None, "2024-02-29", None, None, "2024-12-31", None]
+    assert got == ["2000-02-29", None, "2024-02-29", None, None, "2024-12-31", None, "0000-02-29"]
+    assert got == [expected(t) for t in texts]
