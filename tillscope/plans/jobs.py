@@ -14,7 +14,12 @@ from pyspark.sql import types as T
 
 from tillscope.operators import joins, reports
 from tillscope.session import checkpoint_reliably, work_path
-from tillscope.sources.files import object_store_io, select_scan, write_table
+from tillscope.sources.files import (
+    cluster_for_partitioned_write,
+    object_store_io,
+    select_scan,
+    write_table,
+)
 from tillscope.sources.landed import ingest_line_rows, ingest_order_rows
 from tillscope.sources.tables import (
     SALES_LINE_SCHEMA,
@@ -94,7 +99,9 @@ def yearly_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_sales_fact(spark: SparkSession, base_dir: str, table_dir: str) -> DataFrame:
     """Publish the sales fact as Parquet partitioned by ``year_month``, replacing it on rerun."""
     t = read_sales_tables(spark, base_dir)
-    fact = sales_fact(t.orders, t.lines, t.calendar)
+    fact = cluster_for_partitioned_write(
+        sales_fact(t.orders, t.lines, t.calendar), ["year_month"], ["order_number"]
+    )
     write_table(
         fact,
         table_dir,
@@ -149,7 +156,9 @@ def refresh_sales_fact(
     )
     # The rewrite reads the partitions it replaces: materialise it in the shared checkpoint
     # folder first so the overwrite never reads files it is deleting.
-    rewritten = checkpoint_reliably(kept.unionByName(new_rows))
+    rewritten = checkpoint_reliably(
+        cluster_for_partitioned_write(kept.unionByName(new_rows), ["year_month"], ["order_number"])
+    )
     write_table(
         rewritten,
         table_dir,
@@ -226,7 +235,9 @@ def export_sales_fact(
 ) -> DataFrame:
     """Write the sales fact to an object-store URI partitioned by month and read it back."""
     t = read_sales_tables(spark, base_dir)
-    fact = sales_fact(t.orders, t.lines, t.calendar)
+    fact = cluster_for_partitioned_write(
+        sales_fact(t.orders, t.lines, t.calendar), ["year_month"], ["order_number"]
+    )
     back = object_store_io(
         spark,
         uri,

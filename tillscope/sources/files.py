@@ -67,6 +67,18 @@ def split_rejects(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def cluster_for_partitioned_write(df: DataFrame, partition_by: list[str], sort_by: list[str]) -> DataFrame:
+    """Range-partition rows on (partition columns, sort columns) before a partitioned write.
+
+    Without this, every task writes a file into every partition folder it holds, so the file
+    count grows with tasks times partitions. With it, each task holds one contiguous slice, a
+    large partition value is split across several tasks, and each file is sorted on
+    ``sort_by``, which tightens its min/max statistics for later pruning. The partition count
+    is left to ``spark.sql.shuffle.partitions`` and adaptive coalescing.
+    """
+    return df.repartitionByRange(*partition_by, *sort_by)
+
+
 def write_table(
     df: DataFrame,
     path: str,
