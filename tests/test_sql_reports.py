@@ -9,7 +9,7 @@ def test_year_parameter_selects_that_year(spark, sf001):
     y2023 = parameterized_sql_report(spark, sf001, 2023)
     y2024 = parameterized_sql_report(spark, sf001, 2024)
     assert y2023.count() > 0 and y2024.count() > 0
-    assert sorted(y2023.collect()) != sorted(y2024.collect())
+    assert sorted(map(repr, y2023.collect())) != sorted(map(repr, y2024.collect()))
 
 
 def test_parameters_are_values_not_text(spark):
