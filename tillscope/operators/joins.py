@@ -9,7 +9,8 @@ exceeds it), then lines are joined to the dated headers on ``order_number``. Bot
 of that second join grow with the data, so it is pinned to a shuffle hash join on the key with
 the headers as the build side: Spark's broadcast estimate comes from compressed file sizes and
 would otherwise broadcast a whole fact table that merely compresses well. Adaptive execution
-splits a skewed order into several tasks.
+splits a skewed order into several tasks. Reports that need no line attributes use the
+order-grain fact (:func:`join_order_sales`), which sums lines per order before the join.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     """
     return F.broadcast(df) if df.count() <= max_rows else df.hint("merge")
 
+
 LINE_COLUMNS = ["order_number", "row_num", "item_id", "quantity", "price", "amount"]
 CALENDAR_ATTRIBUTES = [
     "year_month",
