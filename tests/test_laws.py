@@ -51,8 +51,13 @@ def test_item_set_algebra(spark, sf001):
     either = {r.item_id for r in report_jobs.items_in_either_year(spark, sf001).collect()}
     both = {r.item_id for r in report_jobs.items_in_both_years(spark, sf001).collect()}
     first = {r.item_id for r in report_jobs.items_only_in_first_year(spark, sf001).collect()}
-    second = {r.item_id for r in report_jobs.items_in_either_year(spark, sf001, 2024, 2023).collect()} - both - first
-    assert either == both | first | second and not (both & first) and not (first & second)
+    from tillscope.operators.sets import compare_item_sets
+
+    t = read_sales_tables(spark, sf001)
+    sales = joins.join_sales(t.orders, t.lines, t.calendar)
+    second = {r.item_id for r in compare_item_sets(sales, 2023, 2024, "only_second").collect()}
+    assert either == both | first | second
+    assert not (both & first) and not (first & second) and not (both & second)
 
 
 def test_distinct_item_estimate_within_five_percent(spark, sf001):
