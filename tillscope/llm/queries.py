@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm import exact_copies, line_cleaning, near_copies, sharding, source_mixing
+from tillscope.llm import (
+    byte_pairs,
+    exact_copies,
+    line_cleaning,
+    near_copies,
+    sharding,
+    source_mixing,
+    token_files,
+)
+from tillscope.session import work_path
+
+
+def tokenizer_file(name: str) -> str:
+    """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,3 +59,34 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every text's byte-level BPE ids and of the text decoded from them."""
+    ranks = byte_pairs.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    return round_trip_digests(documents(spark, sf_dir), ranks)
+
+
+def round_trip_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and the sha256 of the ids and of the decoded bytes."""
+    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all token ids to directly addressable files; every document as read back."""
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    path = work_path(spark, "token-files")
+    token_files.write_token_files(documents(spark, sf_dir), tokenizer, path)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id",
+        "start",
+        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )

@@ -134,3 +134,13 @@ def text_column(batch: pa.RecordBatch, path: Iterable[str]) -> pa.Array:
     for name in names[1:]:
         column = pc.struct_field(column, name)
     return column
+
+
+def gather(values: np.ndarray, offsets: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """The slices ``values[offsets[i]:offsets[i + 1]]`` of all ``picks``, back to back."""
+    starts = offsets[picks]
+    lengths = offsets[picks + 1] - starts
+    ends = np.cumsum(lengths)
+    if not len(ends):
+        return values[:0]
+    return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])]
