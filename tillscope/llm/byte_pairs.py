@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.llm.textarrays import gather, text_bytes
+from tillscope.llm.textarrays import LongTable, gather, slices, text_bytes
 
 #: How the rank files split a text into words before merging. ``(?U)`` makes ``\s`` cover all
 #: Unicode white space.
@@ -53,42 +53,23 @@ class Vocabulary:
             if token[:i] in ranks and token[i:] in ranks
         ]
         keys, merged = np.array(pairs, dtype=np.int64).T
-        self.bits = len(keys).bit_length() + 2
-        self.keys = np.full(1 << self.bits, -1)
-        self.merged = np.full(1 << self.bits, NO_TOKEN)
-        slots = self._slots(keys)
-        while len(keys):  # linear probing, one step for all keys that found their slot taken
-            free = np.flatnonzero(self.keys[slots] < 0)
-            placed = free[np.unique(slots[free], return_index=True)[1]]
-            self.keys[slots[placed]], self.merged[slots[placed]] = keys[placed], merged[placed]
-            left = np.ones(len(keys), dtype=bool)
-            left[placed] = False
-            keys, merged, slots = keys[left], merged[left], slots[left] + 1 & len(self.keys) - 1
-
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        spread = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        return (spread >> np.uint64(64 - self.bits)).astype(np.int64)
-
-    def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Id of each joined pair, or ``NO_TOKEN``."""
-        keys = left << 20 | right
-        slots = self._slots(keys)
-        found = self.keys[slots]
-        open_ = np.flatnonzero((found != keys) & (found >= 0))
-        while len(open_):
-            slots[open_] = slots[open_] + 1 & len(self.keys) - 1
-            found = self.keys[slots[open_]]
-            open_ = open_[(found != keys[open_]) & (found >= 0)]
-        return np.where(self.keys[slots] == keys, self.merged[slots], NO_TOKEN)
-
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        self.joined = LongTable(NO_TOKEN)
+        self.joined.insert(keys, merged)
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words back to back, and their offsets."""
+        parts = [self._encode(*text_bytes(words[a:b])) for a, b in slices(words, 1 << 18)]
+        counts = np.concatenate([np.zeros(1, dtype=np.int64), *(n for _, n in parts)])
+        return np.concatenate([np.zeros(0, dtype=np.uint32), *(x for x, _ in parts)]), np.cumsum(counts)
+
+    def _encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words back to back, and their number by word."""
         ids, words = self.byte_ids[data], np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         done_ids, done_words = [], []
         while len(ids):
             joined = np.full(len(ids), NO_TOKEN)
             inner = np.flatnonzero(words[1:] == words[:-1])
-            joined[inner] = self.join(ids[inner], ids[inner + 1])
+            joined[inner] = self.joined.find(ids[inner] << 20 | ids[inner + 1])
             starts = np.flatnonzero(np.diff(words, prepend=-1))
             best = np.repeat(np.minimum.reduceat(joined, starts), np.diff(starts, append=len(ids)))
             over = best == NO_TOKEN
@@ -105,7 +86,7 @@ class Vocabulary:
         order = np.argsort(words, kind="stable")
         counts = np.bincount(words, minlength=len(offsets) - 1)
         ids = np.concatenate([*done_ids, np.zeros(0, dtype=np.int64)])[order]
-        return ids.astype(np.uint32), np.concatenate([[0], np.cumsum(counts)])
+        return ids.astype(np.uint32), counts
 
 
 @lru_cache(maxsize=2)
@@ -127,7 +108,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: st
             lists = batch.column("words")
             words = lists.flatten().dictionary_encode()
             picks = words.indices.to_numpy(zero_copy_only=False)
-            ids, offsets = tokens.encode(*text_bytes(words.dictionary))
+            ids, offsets = tokens.encode(words.dictionary)
             bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
             texts = [
                 gather(ids, offsets, picks[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])

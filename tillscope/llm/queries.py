@@ -14,6 +14,7 @@ from tillscope.llm import (
     near_copies,
     sharding,
     source_mixing,
+    token_counts,
     token_files,
 )
 from tillscope.session import work_path
@@ -29,6 +30,12 @@ def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
+def word_tokenizer() -> str:
+    """Content of the lower-case word tokenizer's file."""
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts behind the quality rules for every document, and whether it is kept."""
     judged = line_cleaning.clean_lines(documents(spark, sf_dir).select("doc_id", "text"))
@@ -80,13 +87,17 @@ def round_trip_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
 
 def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all token ids to directly addressable files; every document as read back."""
-    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
-        tokenizer = file.read()
     path = work_path(spark, "token-files")
-    token_files.write_token_files(documents(spark, sf_dir), tokenizer, path)
+    token_files.write_token_files(documents(spark, sf_dir), word_tokenizer(), path)
     return token_files.read_token_files(spark, path).select(
         "doc_id",
         "start",
         F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
+
+
+def token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 2,048."""
+    counted = token_counts.count_tokens(documents(spark, sf_dir), word_tokenizer())
+    return counted.withColumn("over_limit", F.col("n_tokens") > 2048)

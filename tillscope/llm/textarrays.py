@@ -144,3 +144,45 @@ def gather(values: np.ndarray, offsets: np.ndarray, picks: np.ndarray) -> np.nda
     if not len(ends):
         return values[:0]
     return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])]
+
+
+class LongTable:
+    """Hash table from non-negative 64-bit keys to 64-bit values, looked up by whole arrays."""
+
+    def __init__(self, missing: int, bits: int = 16):
+        self.missing, self.count = missing, 0
+        self.keys = np.full(1 << bits, -1)
+        self.values = np.full(1 << bits, missing)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        bits = len(self.keys).bit_length() - 1
+        return (keys.astype(np.uint64) * np.uint64(_BASE) >> np.uint64(64 - bits)).astype(np.int64)
+
+    def insert(self, keys: np.ndarray, values: np.ndarray) -> None:
+        """Add distinct keys that the table does not hold yet."""
+        self.count += len(keys)
+        if 3 * self.count > len(self.keys):
+            held = self.keys >= 0
+            keys = np.concatenate([self.keys[held], keys])
+            values = np.concatenate([self.values[held], values])
+            bits = (4 * self.count).bit_length()
+            self.keys, self.values = np.full(1 << bits, -1), np.full(1 << bits, self.missing)
+        slots = self._slots(keys)
+        while len(keys):  # linear probing, one step for all keys that found their slot taken
+            free = np.flatnonzero(self.keys[slots] < 0)
+            placed = free[np.unique(slots[free], return_index=True)[1]]
+            self.keys[slots[placed]], self.values[slots[placed]] = keys[placed], values[placed]
+            left = np.ones(len(keys), dtype=bool)
+            left[placed] = False
+            keys, values, slots = keys[left], values[left], slots[left] + 1 & len(self.keys) - 1
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The value of every key, or ``missing``."""
+        slots = self._slots(keys)
+        found = self.keys[slots]
+        probing = np.flatnonzero((found != keys) & (found >= 0))
+        while len(probing):
+            slots[probing] = slots[probing] + 1 & len(self.keys) - 1
+            found = self.keys[slots[probing]]
+            probing = probing[(found != keys[probing]) & (found >= 0)]
+        return np.where(self.keys[slots] == keys, self.values[slots], self.missing)

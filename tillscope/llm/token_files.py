@@ -58,7 +58,11 @@ def encode_words(words: pa.Array, content: str) -> tuple[np.ndarray, np.ndarray]
     tokenizer, ends = load_tokenizer(content)
     words = words.to_pylist()
     lines = [" ".join(words[i : i + 64]) for i in range(0, len(words), 64)]
-    encoded = [np.array(x.ids, dtype=np.uint32) for x in tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+    encoded = [
+        np.array(x.ids, dtype=np.uint32)
+        for i in range(0, len(lines), 256)
+        for x in tokenizer.encode_batch_fast(lines[i : i + 256], add_special_tokens=False)
+    ]
     ids = np.concatenate([*encoded, np.zeros(0, dtype=np.uint32)])
     return ids, np.concatenate([[0], np.flatnonzero(ends[ids]) + 1])
 
