@@ -12,6 +12,7 @@ from tillscope.llm import (
     exact_copies,
     line_cleaning,
     near_copies,
+    repeated_passages,
     sharding,
     source_mixing,
     token_counts,
@@ -101,3 +102,9 @@ def token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 2,048."""
     counted = token_counts.count_tokens(documents(spark, sf_dir), word_tokenizer())
     return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def passage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What stays of every document without the passages that earlier documents hold."""
+    cut = repeated_passages.remove_repeats(documents(spark, sf_dir))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))

@@ -151,10 +151,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
                 names=["doc_id", "n_bytes", "n_tokens"],
             )
 
-    words = words_of(F.col(text))
     return docs.select(
         F.col(doc_id).alias("doc_id"),
         F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
-        words.alias("words"),
-        F.when(words.isNull(), F.col(text)).alias("whole"),
+        *words_of(F.col(text)),
     ).mapInArrow(count, f"doc_id {id_type}, n_bytes long, n_tokens long")

@@ -29,15 +29,19 @@ SEGMENT_IDS = 1 << 20
 WORD_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 #: Texts with other characters than these may change under normalization, and texts with the
 #: tokenizer's special strings hold tokens that are no words; both are encoded whole.
-UNUSUAL = r"[^\x00-įı-˿‐-‧‰-⁞€]|<\|(?:start|end)oftext\|>"
+UNUSUAL = r"[^\x00-\u012F\u0131-\u02FF\u2010-\u2027\u2030-\u205E\u20AC]"
+SPECIAL = ("<|startoftext|>", "<|endoftext|>")
 
 SEGMENT = "first long, n_ids long, doc_ids array<{id}>, doc_sizes array<int>, levels array<struct<chunks: binary, more: binary, ranks: binary>>"
 
 
-def words_of(text: Column) -> Column:
-    """The lower-case words of a text in order, or null if it must be encoded whole."""
+def words_of(text: Column) -> tuple[Column, Column]:
+    """``words``, the lower-case words of a text in order, and ``whole``, the text itself if it
+    must be encoded whole; one of the two is null."""
     text = F.coalesce(text, F.lit(""))
-    return F.when(~text.rlike(UNUSUAL), F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), F.lit(0)))
+    unusual = text.rlike(UNUSUAL) | text.contains(SPECIAL[0]) | text.contains(SPECIAL[1])
+    words = F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), F.lit(0))
+    return F.when(~unusual, words).alias("words"), F.when(unusual, text).alias("whole")
 
 
 @lru_cache(maxsize=2)
@@ -93,10 +97,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str =
                 names=["doc_id", "ids", "n_ids"],
             )
 
-    words = words_of(F.col(text))
-    return docs.select(
-        F.col(doc_id).alias("doc_id"), words.alias("words"), F.when(words.isNull(), F.col(text)).alias("whole")
-    ).mapInArrow(encode, f"doc_id {id_type}, ids binary, n_ids long")
+    return docs.select(F.col(doc_id).alias("doc_id"), *words_of(F.col(text))).mapInArrow(encode, f"doc_id {id_type}, ids binary, n_ids long")
 
 
 def pack_levels(ids: np.ndarray) -> list[dict[str, bytes]]:
@@ -149,7 +150,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     stream, ``doc_ids`` and ``doc_sizes`` say which ids belong to which document.
     """
     spark = docs.sparkSession
-    encoded = encode_documents(docs, tokenizer, end_id, doc_id, text)
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Ordered before encoding, because finding the ranges reads the rows once more.
+    by_id = F.asc_nulls_first(doc_id)
+    ordered = docs.select(doc_id, text).repartitionByRange(parts, by_id).sortWithinPartitions(by_id)
+    encoded = encode_documents(ordered, tokenizer, end_id, doc_id, text)
     id_type = dict(encoded.dtypes)["doc_id"]
     schema = "part int, " + SEGMENT.format(id=id_type)
 
@@ -178,11 +183,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     from pyspark.sql.pandas.types import to_arrow_schema
 
     arrow_schema = to_arrow_schema(spark.createDataFrame([], schema).schema)
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = encoded.select("doc_id", "ids").repartitionByRange(parts, F.asc_nulls_first("doc_id"))
-    ordered = ordered.sortWithinPartitions(F.asc_nulls_first("doc_id")).withColumn("part", F.spark_partition_id())
     pieces = f"{path}/segments"
-    ordered.mapInArrow(pack, schema).write.parquet(pieces)
+    encoded.withColumn("part", F.spark_partition_id()).mapInArrow(pack, schema).write.parquet(pieces)
     # Ids before each part: one row per part, so this table is small.
     sizes = spark.read.parquet(pieces).groupBy("part").agg(F.sum("n_ids").alias("size"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
