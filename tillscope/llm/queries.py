@@ -12,6 +12,7 @@ from tillscope.llm import (
     exact_copies,
     line_cleaning,
     near_copies,
+    personal_data,
     repeated_passages,
     sharding,
     source_mixing,
@@ -108,3 +109,11 @@ def passage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What stays of every document without the passages that earlier documents hold."""
     cut = repeated_passages.remove_repeats(documents(spark, sf_dir))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data found in every document."""
+    found = personal_data.find_personal_data(documents(spark, sf_dir))
+    return found.select(
+        "doc_id", *personal_data.PATTERN_COUNTS, F.sha2("base_spans", 256).alias("base_sha256"), "spans"
+    )
