@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.llm.textarrays import hash_spans, mix, slices, text_bytes, word_spans, word_windows
@@ -185,10 +185,9 @@ def link_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     Rows with a null id are their own class too.
 
     Every text that differs is signed once, however often it occurs. In a bucket each member is
-    compared with the bucket's first member. Only buckets that still hold several classes need
-    more: there, members of different classes are compared unless their distances to the first
-    member differ by more than the threshold allows (Jaccard distance obeys the triangle
-    inequality), which loses no link.
+    compared with the bucket's first member. Only members of buckets that still hold several
+    classes need more: they are compared across classes if they share one of their rarest
+    shingles, which loses no link.
     """
     spark = docs.sparkSession
     signed = sign_documents(docs, doc_id, text)
@@ -220,7 +219,7 @@ def link_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     links = compared.where(F.col("similarity") >= SIMILARITY)
     roots = components(links)
 
-    rest = _across_classes(shared, compared, roots).join(compared, ["a", "b"], "left_anti")
+    rest = _across_classes(shared, sets, roots).join(compared, ["a", "b"], "left_anti")
     more = checkpoint_reliably(verified(rest, sets).where(F.col("similarity") >= SIMILARITY))
     if not more.isEmpty():
         roots = components(links.select("a", "b").union(more.select("a", "b")))
@@ -240,23 +239,39 @@ def link_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     )
 
 
-def _across_classes(shared: DataFrame, compared: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of one bucket that lie in different classes and may still be similar."""
-    distances = compared.select(
-        F.col("a").alias("pivot"), F.col("b").alias("first"), (1 - F.col("similarity")).alias("distance")
-    )
-    placed = (
-        shared.join(distances, ["pivot", "first"], "left")
-        .join(roots.select(F.col("id").alias("first"), "root"), "first", "left")
-        .select("bucket", "first", F.coalesce("distance", F.lit(0.0)).alias("distance"), F.coalesce("root", "first").alias("root"))
+def _across_classes(shared: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs of different classes that may still be similar, among members of mixed buckets.
+
+    Two sets of similarity 0.8 share an element among the rarest fifth (plus one) of each, so
+    only documents with a common element there are paired. Passages that many documents share
+    are frequent and therefore pair nobody.
+    """
+    placed = shared.join(roots.select(F.col("id").alias("first"), "root"), "first", "left").select(
+        "bucket", "first", F.coalesce("root", "first").alias("root")
     )
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    placed = checkpoint_reliably(placed.join(mixed.select("bucket"), "bucket", "left_semi"))
-    left, right = placed.alias("l"), placed.alias("r")
+    members = placed.join(mixed, "bucket", "left_semi").select(F.col("first").alias("id"), "root").distinct()
+    elements = checkpoint_reliably(
+        sets.join(members, "id").select("id", "root", F.size("elements").alias("n"), F.explode("elements").alias("element"))
+    )
+    holders = elements.groupBy("element").agg(
+        F.count(F.lit(1)).alias("holders"), F.min("root").alias("low"), F.max("root").alias("high")
+    )
+    own = Window.partitionBy("id")
+    # Elements of one document only are the rarest; they take the first places unseen.
+    place = F.col("n") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("holders", "element"))
+    rare = checkpoint_reliably(
+        elements.join(holders.where("holders > 1"), "element")
+        .withColumn("place", place)
+        .where(F.col("place") <= F.col("n") - F.ceil(SIMILARITY * F.col("n") - 1e-9) + 1)
+        .where("low < high")
+        .select("element", "id", "root", "n")
+    )
     return (
-        left.join(right, F.col("l.bucket") == F.col("r.bucket"))
-        .where("l.first < r.first and l.root != r.root")
-        .where(F.abs(F.col("l.distance") - F.col("r.distance")) <= 1 - SIMILARITY + 1e-9)
-        .select(F.col("l.first").alias("a"), F.col("r.first").alias("b"))
+        rare.alias("l")
+        .join(rare.alias("r"), F.col("l.element") == F.col("r.element"))
+        .where("l.id < r.id and l.root != r.root")
+        .where(F.least("l.n", "r.n") >= SIMILARITY * F.greatest("l.n", "r.n") - 1e-9)
+        .select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
         .distinct()
     )

@@ -144,10 +144,10 @@ def into_blocks(docs: DataFrame, doc_id: str, text: str, block_bytes: int = BLOC
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(1, math.ceil(total / block_bytes))
-    inner = []
-    if n > 1:
-        shares = [i / n for i in range(1, n)]
-        inner = docs.agg(F.percentile_approx("doc_id", shares, 100 * n)).first()[0] or []
+    if n == 1:
+        return docs.select(F.lit(0).alias("block"), "doc_id", "text"), n
+    shares = [i / n for i in range(1, n)]
+    inner = docs.agg(F.percentile_approx("doc_id", shares, 100 * n)).first()[0] or [0]
     splits = [-math.inf, *sorted({float(x) + 0.5 for x in inner}), math.inf]
     placed = Bucketizer(splits=splits, inputCol="id", outputCol="range", handleInvalid="keep").transform(
         docs.withColumn("id", F.col("doc_id").cast("double"))
