@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tillscope.functions.dates import normalize_day
 
-SHAPE = re.compile(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$")
+SHAPE = re.compile(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}")
 
 
 def expected(text: str | None) -> str | None:
@@ -18,7 +18,7 @@ def expected(text: str | None) -> str | None:
     if text is None:
         return None
     t = text.strip(" ")
-    if not SHAPE.match(t):
+    if not SHAPE.fullmatch(t):
         return None
     y, m, d = (int(p) for p in t.split("-"))
     if y == 0:

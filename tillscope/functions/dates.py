@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A day key as the tills write it: 4-digit year, 1- or 2-digit month and day.
-DAY_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DAY_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # The calendar's canonical key format.
 DAY_KEY_FORMAT = "yyyy-MM-dd"
 
@@ -75,7 +75,7 @@ def parse_day(c: str | Column) -> Column:
 def parse_day_key(c: str | Column) -> Column:
     """Date value of a key that must already be in canonical ``yyyy-MM-dd`` form."""
     text = _col(c)
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), parse_day(text))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), parse_day(text))
 
 
 def iso_week_year(day: str | Column) -> Column:

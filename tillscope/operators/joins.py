@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.dates import normalize_day
 
-# Join hint for joins whose two sides both grow with the data: shuffle both on the key and build
-# the hash table from the hinted (smaller per key) side, never broadcast.
-SHUFFLE_BUILD = "shuffle_hash"
+# Join hint for joins whose two sides both grow with the data: shuffle and sort both on the key,
+# which can spill to disk, and never broadcast.
+SHUFFLE_BUILD = "merge"
 
 # Most calendar rows broadcast to every task: a day dimension of 100,000 rows covers 270 years.
 CALENDAR_BROADCAST_MAX_ROWS = 100_000

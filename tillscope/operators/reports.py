@@ -219,23 +219,24 @@ def item_price_history(sales: DataFrame) -> DataFrame:
 
 
 def item_price_changes(sales: DataFrame) -> DataFrame:
-    """Each change of an item's selling price: the day the new price was first seen.
+    """Each change of an item's selling price, with the day the new price was first sold.
 
-    The price periods of :func:`item_price_history` are ordered per item by first day (then
-    price); each period after the first gives one row with the price before it. The window runs
-    over one item's distinct prices, a handful of rows, never over its sales.
+    An item's price of a day is the one on most of its lines that day (the lowest of several such).
+    Every day is compared with the item's sales day before it, so a return to an earlier
+    price is a change too. The window runs over one item's days, never over its sales.
     """
-    periods = item_price_history(sales)
-    w = Window.partitionBy("item_id").orderBy("first_day", "price")
+    by_day = (
+        sales.where(F.col("item_id").isNotNull() & (F.col("price") > 0))
+        .groupBy("item_id", "date_id", "price")
+        .agg(F.count(F.lit(1)).alias("line_count"))
+        .groupBy("item_id", "date_id")
+        .agg(F.max_by("price", F.struct("line_count", -F.col("price"))).alias("new_price"))
+    )
+    days = Window.partitionBy("item_id").orderBy("date_id")
     return (
-        periods.withColumn("old_price", F.lag("price").over(w))
-        .where(F.col("old_price").isNotNull())
-        .select(
-            "item_id",
-            F.col("first_day").alias("change_day"),
-            "old_price",
-            F.col("price").alias("new_price"),
-        )
+        by_day.withColumn("old_price", F.lag("new_price").over(days))
+        .where(F.col("old_price") != F.col("new_price"))
+        .select("item_id", F.col("date_id").alias("change_day"), "old_price", "new_price")
     )
 
 

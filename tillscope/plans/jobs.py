@@ -151,7 +151,9 @@ def refresh_sales_fact(
         .union(existing.join(replaced_orders, "order_number", "left_semi").select("year_month"))
         .distinct()
     )
-    kept = existing.join(touched, "year_month", "left_semi").join(
+    # A short list (months), given as values so that only their folders are read.
+    months = [row["year_month"] for row in touched.collect()]
+    kept = existing.where(F.col("year_month").isin(months)).join(
         replaced_orders, "order_number", "left_anti"
     )
     # The rewrite reads the partitions it replaces: materialise it in the shared checkpoint
@@ -167,6 +169,12 @@ def refresh_sales_fact(
         mode="overwrite",
         replace_touched_partitions_only=True,
     )
+    # A month whose orders all moved elsewhere gets no new file above, so its old ones are
+    # replaced by an empty one.
+    filled = {row["year_month"] for row in rewritten.select("year_month").distinct().collect()}
+    nothing = rewritten.drop("year_month").limit(0)
+    for month in set(months) - filled:
+        nothing.write.mode("overwrite").parquet(f"{table_dir}/year_month={month}")
     return read_fact(spark, table_dir)
 
 

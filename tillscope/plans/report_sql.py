@@ -509,12 +509,14 @@ FROM sales GROUP BY location_id"""
 
 ITEM_PRICE_CHANGES = (
     SALES_ROWS_CTE
-    + """, p AS (SELECT item_id, price, min(date_id) AS first_day FROM sales
-           WHERE item_id IS NOT NULL AND price > 0 GROUP BY 1, 2)
+    + """, priced AS (
+    SELECT item_id, date_id, price, row_number() OVER (
+               PARTITION BY item_id, date_id ORDER BY count(*) DESC, price) AS place
+    FROM sales WHERE item_id IS NOT NULL AND price > 0 GROUP BY item_id, date_id, price)
 SELECT item_id, change_day, old_price, new_price FROM (
-    SELECT item_id, first_day AS change_day, price AS new_price,
-           lag(price) OVER (PARTITION BY item_id ORDER BY first_day, price) AS old_price
-    FROM p) WHERE old_price IS NOT NULL"""
+    SELECT item_id, date_id AS change_day, price AS new_price,
+           lag(price) OVER (PARTITION BY item_id ORDER BY date_id) AS old_price
+    FROM priced WHERE place = 1) WHERE old_price <> new_price"""
 )
 
 REFERENCE_SQL.update(

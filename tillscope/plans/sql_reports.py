@@ -14,24 +14,29 @@ from tillscope.sources.tables import read_sales_tables
 
 # Revenue and distinct orders per store and month for one year. The order day is normalized in
 # SQL exactly as :func:`tillscope.functions.normalize_day` does. Headers and lines both grow with
-# the data, so the hint keeps their join a shuffle join built on the headers.
-STORE_MONTH_REPORT_SQL = """
+# the data, so the hint keeps their join a sort-merge join; headers of other years are left out
+# before it.
+STORE_MONTH_REPORT_SQL = r"""
 WITH dated_order AS (
     SELECT order_number, location_id,
            date_format(
-               CASE WHEN trim(date_id) RLIKE '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$'
+               CASE WHEN trim(date_id) RLIKE r'^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z'
                     THEN try_to_date(trim(date_id), 'yyyy-M-d') END,
                'yyyy-MM-dd') AS day
     FROM sales_order
+),
+order_of_year AS (
+    SELECT o.order_number, o.location_id, c.month
+    FROM dated_order o
+    JOIN calendar c ON c.date_id = o.day
+    WHERE c.the_year = :year
 )
-SELECT /*+ SHUFFLE_HASH(o) */ o.location_id, c.month,
+SELECT /*+ MERGE(o) */ o.location_id, o.month,
        count(DISTINCT l.order_number) AS order_count,
        sum(l.amount) AS total_amount
 FROM sales_line l
-JOIN dated_order o ON o.order_number = l.order_number
-JOIN calendar c ON c.date_id = o.day
-WHERE c.the_year = :year
-GROUP BY o.location_id, c.month
+JOIN order_of_year o ON o.order_number = l.order_number
+GROUP BY o.location_id, o.month
 """
 
 

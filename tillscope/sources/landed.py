@@ -6,7 +6,7 @@ JSON lines (``.json``) or CSV with a header (``.csv``). Field names are the till
 (``orderNumber``, ``locationId``, ``dateId``; ``orderNumber``, ``rownum``, ``itemId``,
 ``number``, ``price``, ``amount``) and match ignoring case and underscores, in any column order.
 
-Every line is parsed by built-in SQL expressions (quote-aware split, ``from_json`` into map entries),
+Every line is parsed by built-in SQL expressions (quote-aware split, variants for JSON),
 so parsing stays in the JVM and scales with the number of lines. Each file's header is joined to
 its data lines on ``file_path``; Spark broadcasts the header table when it is small and
 shuffles otherwise. Lines that do not parse are returned separately as quarantine rows with
@@ -25,8 +25,8 @@ LINE_FIELDS = ["orderNumber", "rownum", "itemId", "number", "price", "amount"]
 
 # Split on commas that are followed by an even number of double quotes (so not inside quotes).
 _CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_WHOLE = r"^-?[0-9]+$"
-_DECIMAL = r"^-?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+_WHOLE = r"^-?[0-9]+\z"
+_DECIMAL = r"^-?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 class MissingHeaderFieldError(ValueError):
@@ -58,6 +58,20 @@ def csv_fields(line: Column) -> Column:
     return F.transform(unquoted, lambda f: F.when(f != "", f))
 
 
+def _filled(line: Column) -> Column:
+    """Whether the line holds anything but white space."""
+    return line.rlike(r"\S")
+
+
+def json_entries(line: Column) -> Column:
+    """Keys and values of a line that is exactly one JSON object, else NULL.
+
+    Numbers keep their digits as written: a variant holds them as decimals, not as doubles.
+    """
+    single = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    return F.when(single, F.map_entries(F.try_parse_json(line).try_cast("map<string,string>")))
+
+
 def _landed_lines(rows: DataFrame, marker: str) -> DataFrame:
     return rows.where(F.col("file_path").contains(marker)).select(
         "file_path", "line_no", "raw", _clean(F.col("raw")).alias("line")
@@ -67,7 +81,9 @@ def _landed_lines(rows: DataFrame, marker: str) -> DataFrame:
 def _csv_headers(lines: DataFrame, fields: list[str]) -> DataFrame:
     """One row per file: the 1-based position of each field in its header line (0 if absent)."""
     header = lines.where(F.col("line_no") == 1).select(
-        "file_path", F.transform(F.split("line", ",", -1), lambda n: _field_key(F.trim(n))).alias("names")
+        "file_path", F.transform(
+            csv_fields(F.col("line")), lambda n: _field_key(F.trim(F.coalesce(n, F.lit(""))))
+        ).alias("names")
     )
     return header.select(
         "file_path",
@@ -115,7 +131,7 @@ def ingest_order_rows(rows: DataFrame, check_headers: bool = True) -> tuple[Data
     if check_headers:
         _check_headers(headers, ORDER_FIELDS)
     data = (
-        lines.where((F.col("line_no") > 1) & (F.trim("line") != ""))
+        lines.where((F.col("line_no") > 1) & _filled(F.col("line")))
         .withColumn("_f", csv_fields(F.col("line")))
         .join(headers, "file_path")
     )
@@ -123,9 +139,9 @@ def ingest_order_rows(rows: DataFrame, check_headers: bool = True) -> tuple[Data
     accepted = data.where(ok).select(
         "file_path",
         "line_no",
-        F.element_at("_f", F.col("_pos_orderNumber")).alias("order_number"),
-        F.element_at("_f", F.col("_pos_locationId")).alias("location_id"),
-        F.element_at("_f", F.col("_pos_dateId")).alias("date_id"),
+        F.try_element_at("_f", F.col("_pos_orderNumber")).alias("order_number"),
+        F.try_element_at("_f", F.col("_pos_locationId")).alias("location_id"),
+        F.try_element_at("_f", F.col("_pos_dateId")).alias("date_id"),
     )
     return accepted, _quarantine(data.where(~ok))
 
@@ -159,14 +175,14 @@ def ingest_line_rows(rows: DataFrame, check_headers: bool = True) -> tuple[DataF
     spaces (empty or JSON null is NULL).
     """
     lines = _landed_lines(rows, "/lines-")
-    nonblank = F.trim("line") != ""
+    nonblank = _filled(F.col("line"))
     is_json = F.col("file_path").endswith(".json")
 
     # Fields are looked up among the object's entries by loose name; a record where two keys
     # name the same field is ambiguous and goes to quarantine (building a map keyed by the
     # loose names would instead fail the whole job on the duplicate key).
     js = lines.where(is_json & nonblank).withColumn(
-        "_e", F.map_entries(F.from_json("line", "map<string,string>"))
+        "_e", json_entries(F.col("line"))
     )
     matches = {f: F.filter("_e", _named(f)) for f in LINE_FIELDS}
     get = {f: F.try_element_at(m, F.lit(1))["value"] for f, m in matches.items()}
@@ -185,7 +201,7 @@ def ingest_line_rows(rows: DataFrame, check_headers: bool = True) -> tuple[DataF
         .withColumn("_f", csv_fields(F.col("line")))
         .join(headers, "file_path")
     )
-    pick = {f: F.element_at("_f", F.col(f"_pos_{f}")) for f in LINE_FIELDS}
+    pick = {f: F.try_element_at("_f", F.col(f"_pos_{f}")) for f in LINE_FIELDS}
     csv_valid, csv_values = _typed_line(*[pick[f] for f in LINE_FIELDS])
     csv_ok = (F.size("_f") == 6) & csv_valid
     csv_accepted = data.where(csv_ok).select("file_path", "line_no", *csv_values)
