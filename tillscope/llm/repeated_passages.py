@@ -155,7 +155,9 @@ def into_blocks(docs: DataFrame, doc_id: str, text: str, block_bytes: int = BLOC
     return placed.select(F.col("range").cast("int").alias("block"), "doc_id", "text"), n
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Remove every byte covered by a 50-byte string that starts in a document of smaller id too.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and
@@ -163,7 +165,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     as empty, and texts under 50 bytes stay whole. Ids are numbers; rows with a null id count as
     the last ones, in no order among each other.
     """
-    blocks, n = into_blocks(docs, doc_id, text)
+    blocks, n = into_blocks(docs, doc_id, text, block_bytes)
     owners = max(1, n // 4)
     grouped = blocks.groupBy("block")
 
