@@ -21,11 +21,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.llm.textarrays import hash_spans, mix, text_bytes
+from tillscope.llm.textarrays import hash_windows, mix, text_bytes
 
 SIZE = 50
 TRIGGER = 32
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Stands for the phrases of a trigger that has several in one block.
 SEVERAL = np.uint64(0)
 
@@ -42,9 +42,8 @@ class Phrases:
         self.doc = np.repeat(np.arange(len(lengths)), counts)
         first = np.repeat(self.offsets[:-1] - np.cumsum(counts) + counts, counts)
         self.at = first + np.arange(len(first))
-        self.strings = hash_spans(self.data, self.at, self.at + SIZE)
-        places = np.arange(max(len(self.data) - TRIGGER + 1, 0))
-        smallest = hash_spans(self.data, places, places + TRIGGER)
+        self.strings = hash_windows(self.data, SIZE)[self.at]
+        smallest = hash_windows(self.data, TRIGGER)
         width = 1
         while 2 * width <= SIZE - TRIGGER + 1:
             smallest = np.minimum(smallest[:-width], smallest[width:])

@@ -99,6 +99,17 @@ def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
 
 
+def hash_windows(data: np.ndarray, size: int) -> np.ndarray:
+    """:func:`hash_spans` of every run of ``size`` bytes, by its first byte."""
+    powers, inverses = _power_tables(len(data))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_CODES[data] * powers[: len(data)], out=sums[1:])
+    hashes = sums[size:] - sums[:-size]
+    hashes *= inverses[: len(hashes)]
+    hashes += np.uint64(size)
+    return mix(hashes)
+
+
 def sums_by_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between consecutive offsets."""
     total = np.zeros(len(values) + 1, dtype=np.int64)
