@@ -25,6 +25,10 @@ BANDS = 42
 BAND_ROWS = 6
 REGISTERS = 256
 SIMILARITY = 0.8
+#: Most registers of a sketch in which linked texts differ. A text pair of similarity 0.8 differs
+#: in 48 on average; more than 79 is as unlikely as sharing no band at all (about 2 in a million).
+SKETCH_BITS = 4
+MOST_DIFFERENT = 79
 
 
 def shingle_bags(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -93,8 +97,27 @@ def _throw_points(registers, texts, shingles, weights, horizon) -> None:
         texts, shingles, weights = texts[more], shingles[more], weights[more]
 
 
+def sketches(registers: np.ndarray) -> np.ndarray:
+    """Four bits of every register, as bit planes of four 64-bit words each."""
+    bits = mix(registers.view(np.uint64))
+    planes = [np.packbits((bits >> np.uint64(p) & np.uint64(1)).astype(np.uint8), axis=1) for p in range(SKETCH_BITS)]
+    return np.concatenate(planes, axis=1).view(np.int64)
+
+
+def sketch_difference(a: str, b: str) -> Column:
+    """In how many registers two sketches differ."""
+    words = REGISTERS // 64
+    total = F.lit(0)
+    for word in range(words):
+        differs = F.lit(0).cast("long")
+        for at in range(word, SKETCH_BITS * words, words):
+            differs = differs.bitwiseOR(F.get(a, F.lit(at)).bitwiseXOR(F.get(b, F.lit(at))))
+        total = total + F.bit_count(differs)
+    return total
+
+
 def sign_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id``, a 128-bit ``content`` key of the word sequence, and the hashed ``bands``.
+    """``id``, a 128-bit ``content`` key of the word sequence, the hashed ``bands`` and a ``sketch``.
 
     Texts without words have null bands.
     """
@@ -105,7 +128,8 @@ def sign_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             for start, stop in slices(batch.column("text")):
                 column = batch.column("text")[start:stop]
                 texts, shingles, weights, n_words = shingle_bags(column)
-                registers = signatures(texts, shingles, weights, len(column)).view(np.uint64)
+                times = signatures(texts, shingles, weights, len(column))
+                registers, sketch = times.view(np.uint64), sketches(times)
                 salts = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64))
                 rows = mix(registers[:, : BANDS * BAND_ROWS] ^ salts)
                 bands = mix(rows.reshape(len(column), BANDS, BAND_ROWS).sum(axis=2, dtype=np.uint64))
@@ -114,15 +138,19 @@ def sign_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                     pa.array(np.arange(0, BANDS * (len(column) + 1), BANDS, dtype=np.int32)),
                     keys.values, mask=pa.array(n_words == 0),
                 )
+                width = sketch.shape[1]
+                bits = pa.ListArray.from_arrays(
+                    pa.array(np.arange(0, width * (len(column) + 1), width, dtype=np.int32)), pa.array(sketch.ravel())
+                )
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id")[start:stop], batch.column("content")[start:stop], lists],
-                    names=["id", "content", "bands"],
+                    [batch.column("id")[start:stop], batch.column("content")[start:stop], lists, bits],
+                    names=["id", "content", "bands", "sketch"],
                 )
 
     words = F.regexp_replace(F.trim(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " ")), "^ | $", "")
     return docs.select(
         F.col(doc_id).alias("id"), F.md5(words).alias("content"), F.col(text).alias("text")
-    ).mapInArrow(sign, f"id {id_type}, content string, bands array<bigint>")
+    ).mapInArrow(sign, f"id {id_type}, content string, bands array<bigint>, sketch array<bigint>")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -186,9 +214,9 @@ def link_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     Every text that differs is signed once, however often it occurs. In a bucket each member is
     compared with the bucket's first member. Only buckets that still hold several classes need
-    more: there, members of different classes are compared unless their distances to the first
-    member differ by more than the threshold allows (Jaccard distance obeys the triangle
-    inequality), which loses no link.
+    more: there, members of different classes are compared, once per pair, unless their distances
+    to the first member differ by more than the threshold allows (Jaccard distance obeys the
+    triangle inequality) or their sketches differ in more registers than those of linked texts do.
     """
     spark = docs.sparkSession
     signed = sign_documents(docs, doc_id, text)
@@ -197,7 +225,9 @@ def link_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     signed = spark.read.schema(signed.schema).parquet(path)
 
     filled = signed.where(F.col("bands").isNotNull() & F.col("id").isNotNull())
-    firsts = filled.groupBy("content").agg(F.min("id").alias("first"), F.first("bands").alias("bands"))
+    firsts = filled.groupBy("content").agg(
+        F.min("id").alias("first"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
+    )
     members = firsts.select("first", F.posexplode("bands").alias("band", "bucket")).select(
         F.xxhash64("band", "bucket").alias("bucket"), "first"
     )
@@ -220,7 +250,7 @@ def link_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     links = compared.where(F.col("similarity") >= SIMILARITY)
     roots = components(links)
 
-    rest = _across_classes(shared, compared, roots).join(compared, ["a", "b"], "left_anti")
+    rest = _across_classes(shared, compared, roots, firsts).join(compared, ["a", "b"], "left_anti")
     more = checkpoint_reliably(verified(rest, sets).where(F.col("similarity") >= SIMILARITY))
     if not more.isEmpty():
         roots = components(links.select("a", "b").union(more.select("a", "b")))
@@ -240,7 +270,7 @@ def link_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     )
 
 
-def _across_classes(shared: DataFrame, compared: DataFrame, roots: DataFrame) -> DataFrame:
+def _across_classes(shared: DataFrame, compared: DataFrame, roots: DataFrame, firsts: DataFrame) -> DataFrame:
     """Pairs of one bucket that lie in different classes and may still be similar."""
     distances = compared.select(
         F.col("a").alias("pivot"), F.col("b").alias("first"), (1 - F.col("similarity")).alias("distance")
@@ -252,11 +282,16 @@ def _across_classes(shared: DataFrame, compared: DataFrame, roots: DataFrame) ->
     )
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     placed = checkpoint_reliably(placed.join(mixed.select("bucket"), "bucket", "left_semi"))
+    # A pair that shares several buckets is compared in the smallest of them only.
+    buckets = placed.groupBy("first").agg(F.collect_set("bucket").alias("buckets"))  # one per band at most
+    traits = buckets.join(firsts.select("first", "sketch"), "first")
+    placed = placed.join(traits, "first")
     left, right = placed.alias("l"), placed.alias("r")
     return (
         left.join(right, F.col("l.bucket") == F.col("r.bucket"))
         .where("l.first < r.first and l.root != r.root")
         .where(F.abs(F.col("l.distance") - F.col("r.distance")) <= 1 - SIMILARITY + 1e-9)
+        .where(sketch_difference("l.sketch", "r.sketch") <= MOST_DIFFERENT)
+        .where(F.array_min(F.array_intersect("l.buckets", "r.buckets")) == F.col("l.bucket"))
         .select(F.col("l.first").alias("a"), F.col("r.first").alias("b"))
-        .distinct()
     )
