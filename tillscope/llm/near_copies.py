@@ -173,14 +173,17 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("id", "text").mapInArrow(expand, f"id {id_type}, elements array<bigint>")
 
 
+def similarity(a: str, b: str) -> Column:
+    """Jaccard similarity of two arrays of distinct elements."""
+    common = F.size(F.array_intersect(a, b))
+    return common / (F.size(a) + F.size(b) - common)
+
+
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``a``, ``b`` and the exact weighted Jaccard ``similarity`` of candidate pairs."""
     left = sets.select(F.col("id").alias("a"), F.col("elements").alias("ea"))
     right = sets.select(F.col("id").alias("b"), F.col("elements").alias("eb"))
-    common = F.size(F.array_intersect("ea", "eb"))
-    return pairs.join(left, "a").join(right, "b").select(
-        "a", "b", (common / (F.size("ea") + F.size("eb") - common)).alias("similarity")
-    )
+    return pairs.join(left, "a").join(right, "b").select("a", "b", similarity("ea", "eb").alias("similarity"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -250,8 +253,7 @@ def link_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     links = compared.where(F.col("similarity") >= SIMILARITY)
     roots = components(links)
 
-    rest = _across_classes(shared, compared, roots, firsts).join(compared, ["a", "b"], "left_anti")
-    more = checkpoint_reliably(verified(rest, sets).where(F.col("similarity") >= SIMILARITY))
+    more = checkpoint_reliably(_links_across_classes(shared, compared, roots, firsts, sets))
     if not more.isEmpty():
         roots = components(links.select("a", "b").union(more.select("a", "b")))
 
@@ -270,8 +272,13 @@ def link_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     )
 
 
-def _across_classes(shared: DataFrame, compared: DataFrame, roots: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Pairs of one bucket that lie in different classes and may still be similar."""
+def _links_across_classes(
+    shared: DataFrame, compared: DataFrame, roots: DataFrame, firsts: DataFrame, sets: DataFrame
+) -> DataFrame:
+    """Similar pairs of one bucket that lie in different classes.
+
+    The exact comparison is part of the join, so that only links leave it.
+    """
     distances = compared.select(
         F.col("a").alias("pivot"), F.col("b").alias("first"), (1 - F.col("similarity")).alias("distance")
     )
@@ -284,7 +291,7 @@ def _across_classes(shared: DataFrame, compared: DataFrame, roots: DataFrame, fi
     placed = checkpoint_reliably(placed.join(mixed.select("bucket"), "bucket", "left_semi"))
     # A pair that shares several buckets is compared in the smallest of them only.
     buckets = placed.groupBy("first").agg(F.collect_set("bucket").alias("buckets"))  # one per band at most
-    traits = buckets.join(firsts.select("first", "sketch"), "first")
+    traits = buckets.join(firsts.select("first", "sketch"), "first").join(sets.withColumnRenamed("id", "first"), "first")
     placed = placed.join(traits, "first")
     left, right = placed.alias("l"), placed.alias("r")
     return (
@@ -293,5 +300,6 @@ def _across_classes(shared: DataFrame, compared: DataFrame, roots: DataFrame, fi
         .where(F.abs(F.col("l.distance") - F.col("r.distance")) <= 1 - SIMILARITY + 1e-9)
         .where(sketch_difference("l.sketch", "r.sketch") <= MOST_DIFFERENT)
         .where(F.array_min(F.array_intersect("l.buckets", "r.buckets")) == F.col("l.bucket"))
+        .where(similarity("l.elements", "r.elements") >= SIMILARITY)
         .select(F.col("l.first").alias("a"), F.col("r.first").alias("b"))
     )
