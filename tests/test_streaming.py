@@ -85,6 +85,16 @@ def test_dedup_keeps_first_arrival_within_a_day(spark, tmp_out):
     assert got == [(1, at(1)), (1, at(60 + 25 * 60)), (2, at(2)), (3, at(60 + 25 * 60))]
 
 
+def test_dedup_keeps_new_messages_read_late(spark, tmp_out):
+    land = Landing(f"{tmp_out}/in", feeds.LINE_FEED_SCHEMA)
+    land.land([line(1, "O1", "A", "1.00", at(0), at(300))])
+    land.land([line(2, "O2", "B", "1.00", at(0), at(301))])
+    land.land([line(3, "O3", "C", "1.00", at(0), at(5)), line(1, "O1", "A", "1.00", at(0), at(4))])
+    out = f"{tmp_out}/out"
+    run(feeds.append_to_files(feeds.dedup_messages(stream(spark, land.path)), out, f"{tmp_out}/ck"))
+    assert sorted(r["msg_id"] for r in spark.read.parquet(out).collect()) == [1, 2, 3]
+
+
 def test_running_totals_survive_restart(spark, tmp_out):
     land = Landing(f"{tmp_out}/in", feeds.LINE_FEED_SCHEMA)
     out, ck = f"{tmp_out}/out", f"{tmp_out}/ck"

@@ -2,9 +2,7 @@
 
 A basket is the set of distinct non-NULL items on one order's lines. Frequent sets are mined
 with Spark MLlib's parallel FP-growth, which shards the conditional trees by item across the
-cluster. The number of frequent sets, and so of rules, is bounded by the minimum support
-rather than by the data volume, which is what lets the fitted rules be shipped to every task
-when suggesting items for each basket.
+cluster.
 """
 
 from __future__ import annotations
@@ -64,11 +62,22 @@ def basket_item_suggestions(
 ) -> DataFrame:
     """For each basket, the consequents of rules whose antecedent it contains, minus its items.
 
-    The baskets feed both the fit and the per-basket prediction, so they are built once and
-    checkpointed to the shared folder rather than grouped from the lines twice.
+    Baskets meet rules in a join on the rule's smallest antecedent item, so the rules stay
+    distributed however many there are. Baskets without a matching rule get an empty list. The
+    baskets feed both the fit and the join, so they are built once and checkpointed.
     """
     b = checkpoint_reliably(baskets(lines))
-    model = fit_item_sets(b, min_support, min_confidence)
-    return model.transform(b).select(
-        "order_number", F.array_sort("suggestions").alias("suggestions")
+    rules = fit_item_sets(b, min_support, min_confidence).associationRules.select(
+        "antecedent", F.col("consequent")[0].alias("consequent"), F.array_min("antecedent").alias("item")
+    )
+    found = (
+        b.select("order_number", "items", F.explode("items").alias("item"))
+        .join(rules, "item")
+        .where(F.size(F.array_except("antecedent", "items")) == 0)
+        .where(~F.array_contains("items", F.col("consequent")))
+        .groupBy("order_number")
+        .agg(F.array_sort(F.collect_set("consequent")).alias("suggestions"))
+    )
+    return b.select("order_number").join(found, "order_number", "left").select(
+        "order_number", F.coalesce("suggestions", F.array().cast("array<string>")).alias("suggestions")
     )

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.session import checkpoint_reliably
+
 SET_OPERATIONS = ("either", "both", "only_first", "only_second")
 
 
@@ -39,14 +41,12 @@ def items_in_every_location(sales: DataFrame) -> DataFrame:
     """Items with sales at every store that has sales (relational division by counting).
 
     One distinct (item, store) table over the sales rows gives both each item's number of
-    stores and the number of stores with any sale (NULL items included there), so the sales
-    rows are read once. Each item's count is compared with the store count through an
+    stores and the number of stores with any sale (NULL items included there). It is stored in
+    the shared folder first, so the sales join runs once. Each item's count is compared with the store count through an
     equi-join on the count, so nothing is collected to the driver.
     """
-    pairs = (
-        sales.where(F.col("location_id").isNotNull())
-        .select("item_id", "location_id")
-        .distinct()
+    pairs = checkpoint_reliably(
+        sales.where(F.col("location_id").isNotNull()).select("item_id", "location_id").distinct()
     )
     per_item = (
         pairs.where(F.col("item_id").isNotNull())

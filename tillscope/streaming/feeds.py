@@ -8,8 +8,8 @@ returns streaming DataFrames; the sink helpers at the bottom start the queries.
 State is always bounded: windowed aggregates and joins carry event-time watermarks so Spark
 drops a window's or an unmatched row's state once no on-time row can reach it, and running
 totals are keyed by item or store (a bounded key space), never by order or message. The only
-per-message state, in :func:`dedup_messages`, expires 24 hours after the message's last
-delivery.
+per-message state, in :func:`dedup_messages`, expires two days after the message was last
+read.
 """
 
 from __future__ import annotations
@@ -273,35 +273,32 @@ def _dedup_group(window_us: int):
         last = state.get[0] if state.exists else None
         keep = []
         for r in pdf["_r"].tolist():
-            keep.append(last is None or r - last > window_us)
-            last = r
+            keep.append(last is None or abs(r - last) > window_us)
+            last = r if last is None else max(r, last)
         state.update((int(last),))
-        state.setTimeoutTimestamp(int(last // 1000) + window_us // 1000)
-        out = pdf.loc[keep].drop(columns="_r")
+        state.setTimeoutTimestamp(state.getCurrentProcessingTimeMs() + 2 * window_us // 1000)
+        out = pdf.loc[keep].drop(columns=["_r", "_read_at"])
         if len(out):
             yield out
 
     return keep_first_arrivals
 
 
-def dedup_messages(lines: DataFrame, within: str = "24 hours", window_hours: int = 24) -> DataFrame:
-    """Drop a delivery when the same ``msg_id`` was delivered no more than 24 hours before it.
+def dedup_messages(lines: DataFrame, window_hours: int = 24) -> DataFrame:
+    """Drop a delivery when the same ``msg_id`` was delivered no more than ``window_hours`` before.
 
-    Per message the state is the last delivery time; it expires through an event-time timeout
-    once the ``received_at`` watermark passes 24 hours after that delivery, so state is bounded
-    by the messages delivered in the last day.
+    The watermark follows the time of reading, so a new message is kept however late or out of
+    order it is read. Of deliveries read out of order, the one read first stays. Per message the
+    state is the last delivery time; it expires twice the window after the message was last read,
+    so state is bounded by recent messages and a job that lags by up to a window misses no copy.
     """
-    window_us = window_hours * 3600 * 1_000_000
-    return (
-        lines.withWatermark("received_at", "10 minutes")
-        .groupBy("msg_id")
-        .applyInPandasWithState(
-            _dedup_group(window_us),
-            lines.schema,
-            _DEDUP_STATE,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+    clocked = lines.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", "1 minute")
+    return clocked.groupBy("msg_id").applyInPandasWithState(
+        _dedup_group(window_hours * 3600 * 1_000_000),
+        lines.schema,
+        _DEDUP_STATE,
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
     )
 
 
