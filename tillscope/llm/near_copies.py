@@ -30,6 +30,8 @@ SIMILARITY = 0.8
 SKETCH_BITS = 4
 MOST_DIFFERENT = 79
 
+POINTS_AT_ONCE = 1 << 15
+
 
 def shingle_bags(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text index, hash and count of every distinct shingle per text, and word counts per text.
@@ -77,21 +79,30 @@ def _throw_points(registers, texts, shingles, weights, horizon) -> None:
     while len(texts):
         width = max(floor, 1)  # weight strips [0,1), [1,2), [2,4), [4,8), ...
         seeds = mix(shingles + np.uint64(level * 0x632BE59BD9B4E019 & (1 << 64) - 1))
-        time = np.zeros(len(texts))
+        time, drawn = np.zeros(len(texts)), 0
         text, weight = texts, weights
         while len(text):
-            seeds = mix(seeds + np.uint64(0x9E3779B97F4A7C15))
-            uniform = ((seeds >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53
-            time = time - np.log(uniform) / (REGISTERS * width)
-            early = time < horizon[text]
-            seeds, time, text, weight = seeds[early], time[early], text[early], weight[early]
-            draws = mix(seeds ^ np.uint64(0xD1B54A32D192ED03))
+            # A short text needs thousands of points of each shingle, so the fewer shingles are
+            # left, the more points are drawn at once. Times are summed one by one in any case:
+            # a shingle's points are the same in every text, to the last bit.
+            ahead = max(1, POINTS_AT_ONCE // len(text))
+            steps = np.arange(drawn + 1, drawn + ahead + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            points = mix(seeds[:, None] + steps)
+            uniform = ((points >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53
+            times = -np.log(uniform) / (REGISTERS * width)
+            times[:, 0] += time
+            np.cumsum(times, axis=1, out=times)
+            early = times < horizon[text][:, None]
+            draws = mix(points[early] ^ np.uint64(0xD1B54A32D192ED03))
+            place = np.repeat(text, early.sum(axis=1)) * REGISTERS + (draws & np.uint64(REGISTERS - 1)).astype(np.int64)
+            hits = times[early]
             if width > 1:
-                seen = floor + (draws >> np.uint64(32)).astype(np.int64) % width < weight
-            else:
-                seen = slice(None)
-            place = text[seen] * REGISTERS + (draws[seen] & np.uint64(REGISTERS - 1)).astype(np.int64)
-            np.minimum.at(flat, place, time[seen])
+                seen = floor + (draws >> np.uint64(32)).astype(np.int64) % width < np.repeat(weight, early.sum(axis=1))
+                place, hits = place[seen], hits[seen]
+            np.minimum.at(flat, place, hits)
+            live = early[:, -1]
+            seeds, time, text, weight = seeds[live], times[live, -1], text[live], weight[live]
+            drawn += ahead
         level, floor = level + 1, 1 if level == 0 else floor * 2
         more = weights > floor
         texts, shingles, weights = texts[more], shingles[more], weights[more]

@@ -2,7 +2,7 @@
 
 The texts of a batch are handled as one array of UTF-8 bytes with the offset of each text, so
 that words, lines and windows of many documents are found and hashed without a Python object per
-word. Batches are cut into slices of a few megabytes (never inside a text), which bounds memory.
+word. Batches are cut into slices of half a megabyte (never inside a text), which bounds memory.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return separate words.
 IS_SPACE = np.zeros(256, dtype=bool)
