@@ -57,9 +57,23 @@ def load_tokenizer(content: str):
     return tokenizer, ends
 
 
+@lru_cache(maxsize=2)
+def load_word_tokenizer(content: str):
+    """The tokenizer for words that are split and lower-case already: it only parts them at
+    spaces, which takes less time than its own normalization and splitting pattern."""
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    tokenizer = Tokenizer.from_str(content)
+    tokenizer.normalizer = None
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+        [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+    )
+    return tokenizer
+
+
 def encode_words(words: pa.Array, content: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all words back to back, and their offsets. Words are encoded 64 to a line."""
-    tokenizer, ends = load_tokenizer(content)
+    tokenizer, ends = load_word_tokenizer(content), load_tokenizer(content)[1]
     words = words.to_pylist()
     lines = [" ".join(words[i : i + 64]) for i in range(0, len(words), 64)]
     encoded = [
