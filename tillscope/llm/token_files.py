@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,33 +86,25 @@ def encode_words(words: pa.Array, content: str) -> tuple[np.ndarray, np.ndarray]
     return ids, np.concatenate([[0], np.flatnonzero(ends[ids]) + 1])
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``ids`` (little-endian 32-bit, ``end_id`` last) and ``n_ids`` per document.
+def encode_batches(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[tuple[list, list[bytes]]]:
+    """Document ids and token ids (little-endian 32-bit, ``end_id`` last) of each batch.
 
-    ``tokenizer`` is the content of the tokenizer's JSON file. Null counts as an empty text.
+    Batches have ``doc_id`` and the columns of :func:`words_of`.
     """
-    id_type = docs.select(doc_id).schema[0].dataType.simpleString()
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], dtype="<u4").tobytes()
-        for batch in batches:
-            lists = batch.column("words")
-            words = lists.flatten().dictionary_encode()
-            picks = words.indices.to_numpy(zero_copy_only=False)
-            ids, offsets = encode_words(words.dictionary, tokenizer)
-            counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            stops = np.cumsum(counts)
-            texts = [gather(ids, offsets, picks[b - n : b]).tobytes() + end for n, b in zip(counts, stops)]
-            whole = np.flatnonzero(lists.is_null().to_numpy(zero_copy_only=False))
-            for at in whole:
-                plain = load_tokenizer(tokenizer)[0].encode(batch.column("whole")[at].as_py(), add_special_tokens=False)
-                texts[at] = np.array(plain.ids, dtype="<u4").tobytes() + end
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(texts, pa.binary()), pa.array([len(x) // 4 for x in texts], pa.int64())],
-                names=["doc_id", "ids", "n_ids"],
-            )
-
-    return docs.select(F.col(doc_id).alias("doc_id"), *words_of(F.col(text))).mapInArrow(encode, f"doc_id {id_type}, ids binary, n_ids long")
+    end = np.array([end_id], dtype="<u4").tobytes()
+    for batch in batches:
+        lists = batch.column("words")
+        words = lists.flatten().dictionary_encode()
+        picks = words.indices.to_numpy(zero_copy_only=False)
+        ids, offsets = encode_words(words.dictionary, tokenizer)
+        counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        stops = np.cumsum(counts)
+        texts = [gather(ids, offsets, picks[b - n : b]).tobytes() + end for n, b in zip(counts, stops)]
+        whole = np.flatnonzero(lists.is_null().to_numpy(zero_copy_only=False))
+        for at in whole:
+            plain = load_tokenizer(tokenizer)[0].encode(batch.column("whole")[at].as_py(), add_special_tokens=False)
+            texts[at] = np.array(plain.ids, dtype="<u4").tobytes() + end
+        yield batch.column("doc_id").to_pylist(), texts
 
 
 def pack_levels(ids: np.ndarray) -> list[dict[str, bytes]]:
@@ -162,18 +155,19 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     Each task writes one contiguous range of documents, cut into segments of about a million ids
     (never inside a document). ``first`` is the place of the segment's first id in the whole
     stream, ``doc_ids`` and ``doc_sizes`` say which ids belong to which document.
+    ``tokenizer`` is the content of the tokenizer's JSON file. A null text counts as empty.
     """
     spark = docs.sparkSession
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # Ordered before encoding, because finding the ranges reads the rows once more.
     by_id = F.asc_nulls_first(doc_id)
     ordered = docs.select(doc_id, text).repartitionByRange(parts, by_id).sortWithinPartitions(by_id)
-    encoded = encode_documents(ordered, tokenizer, end_id, doc_id, text)
-    id_type = dict(encoded.dtypes)["doc_id"]
+    words = ordered.select(F.col(doc_id).alias("doc_id"), *words_of(F.col(text)))
+    id_type = dict(words.dtypes)["doc_id"]
     schema = "part int, " + SEGMENT.format(id=id_type)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, first, held, size = None, 0, [], 0
+        part, first, held, size = TaskContext.get().partitionId(), 0, [], 0
 
         def segment():
             nonlocal first, held, size
@@ -185,8 +179,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
             first, held, size = first + len(ids), [], 0
             return row
 
-        for batch in batches:
-            for key, ids, part in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "ids", "part"))):
+        for keys, texts in encode_batches(batches, tokenizer, end_id):
+            for key, ids in zip(keys, texts):
                 held.append((key, ids))
                 size += len(ids) // 4
                 if size >= SEGMENT_IDS:
@@ -198,7 +192,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
 
     arrow_schema = to_arrow_schema(spark.createDataFrame([], schema).schema)
     pieces = f"{path}/segments"
-    encoded.withColumn("part", F.spark_partition_id()).mapInArrow(pack, schema).write.parquet(pieces)
+    words.mapInArrow(pack, schema).write.parquet(pieces)
     # Ids before each part: one row per part, so this table is small.
     sizes = spark.read.parquet(pieces).groupBy("part").agg(F.sum("n_ids").alias("size"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
