@@ -26,8 +26,8 @@ BLOCK = 512
 SEGMENT_IDS = 1 << 20
 
 #: How the tokenizer splits a lower-case text into words; ``(?U)`` makes ``\s`` cover all
-#: Unicode white space.
-WORD_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+#: Unicode white space. Letters come first because most words are made of them.
+WORD_PATTERN = r"(?U)\p{L}+|\p{N}|'(?:s|t|re|ve|m|ll|d)|[^\s\p{L}\p{N}]+"
 #: Texts with other characters than these may change under normalization, and texts with the
 #: tokenizer's special strings hold tokens that are no words; both are encoded whole.
 UNUSUAL = r"[^\x00-\u012F\u0131-\u02FF\u2010-\u2027\u2030-\u205E\u20AC]"
