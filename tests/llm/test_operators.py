@@ -48,6 +48,22 @@ def test_line_cleaning_counts(docs, rows):
     assert got[menu].kept and got[menu].n_bad_lines == 1 and "menu" not in got[menu].clean_text
 
 
+def test_prose_that_mentions_a_boilerplate_phrase_stays(spark):
+    # Made-up articles and page furniture.
+    article = (
+        "The town library opened a reading room on Monday after two years of work. Visitors asked how "
+        "their loans are recorded, and the director said that a new privacy policy forbids keeping names "
+        "for longer than a month. Children may borrow ten books at once, adults as many as they can carry."
+    )
+    furniture = "We use cookies to improve your visit. Read our Privacy Policy and Terms of Use.\n"
+    texts = [article, furniture + article + "\nAll rights reserved.", furniture * 3]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.document.doc_id: r for r in line_cleaning.clean_lines(docs).collect()}
+    assert [got[i].kept for i in range(3)] == [True, True, False]
+    assert [got[i].clean_text.strip() for i in range(3)] == [article, article, ""]
+    assert [got[i].n_bad_lines for i in range(3)] == [0, 2, 3]
+
+
 def test_exact_copies(docs, rows):
     want = plain.copies([r[:2] for r in rows])
     got = exact_copies.mark_copies(docs).collect()

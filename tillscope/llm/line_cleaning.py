@@ -24,13 +24,16 @@ from tillscope.llm.textarrays import (
     word_windows,
 )
 
-#: Phrases of web-page furniture; a line holding one is boilerplate.
+#: Phrases of web-page furniture.
 BOILERPLATE = (
     r"all rights reserved|cookie (?:policy|settings|preferences)|we use cookies|accept (?:all )?cookies"
     r"|privacy policy|terms of (?:use|service)|sign up for our newsletter|subscribe to our newsletter"
     r"|enable javascript|javascript is disabled|click here to|skip to (?:main )?content|back to top"
     r"|share (?:this )?on (?:facebook|twitter)|lorem ipsum"
 )
+#: A line is boilerplate when such phrases hold at least this share of its characters. Prose that
+#: only mentions one stays.
+BOILERPLATE_SHARE = 0.25
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_bad_lines"]
 
@@ -62,7 +65,7 @@ def clean_lines(
     and ``base_failed`` (fewer than ``min_words`` words, or more than ``max_repeat_percent`` of
     the words in repeated windows) and ``kept``. A line fails as navigation (at least three
     separators ``|<>``, one to three words or fewer), as punctuation (over 40 % of its characters) or as
-    boilerplate (:data:`BOILERPLATE`). A document is kept unless ``base_failed`` or its removed
+    boilerplate (a quarter or more of its characters in phrases of :data:`BOILERPLATE`). A document is kept unless ``base_failed`` or its removed
     lines hold more than ``max_lost`` of its word characters. Null and empty texts have no words
     and are not kept. Each document is judged alone, so nothing is shuffled.
     """
@@ -145,12 +148,19 @@ def _measure(column: pa.Array) -> tuple[pa.Array, dict[str, np.ndarray], np.ndar
 
 
 def _boilerplate(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Which lines hold a phrase of :data:`BOILERPLATE`."""
+    """Which lines consist of phrases of :data:`BOILERPLATE` for :data:`BOILERPLATE_SHARE` or more."""
     lines = pa.Array.from_buffers(
         pa.large_utf8(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))]
     )
-    found = pc.match_substring_regex(lines, BOILERPLATE, ignore_case=True)
-    return found.to_numpy(zero_copy_only=False)
+    result = pc.match_substring_regex(lines, BOILERPLATE, ignore_case=True).to_numpy(zero_copy_only=False).copy()
+    holding = lines.filter(pa.array(result))
+    others = pc.replace_substring_regex(holding, f"(?i:{BOILERPLATE})", "")
+    size, rest = (
+        pc.utf8_length(pc.replace_substring_regex(x, r"[ \t-\r]+", "")).to_numpy(zero_copy_only=False)
+        for x in (holding, others)
+    )
+    result[result] = size - rest >= BOILERPLATE_SHARE * size
+    return result
 
 
 def _without(
