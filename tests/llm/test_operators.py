@@ -179,6 +179,30 @@ def test_personal_data_patterns(docs, rows):
     assert len(got) == len(rows)
 
 
+def test_numbers_beside_a_found_one_are_kept(spark):
+    # Made-up numbers and addresses.
+    texts = {
+        "call +1 (555) 123-4567, (555) 765-4321 today": [("phone", "+1 (555) 123-4567"), ("phone", "(555) 765-4321")],
+        "at +1 (826) 555-4081 190.137.223.204 now": [("phone", "+1 (826) 555-4081"), ("ip", "190.137.223.204")],
+        "to of.92@mail6.example.com 5755695738806562 then": [("email", "of.92@mail6.example.com")],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in personal_data.find_personal_data(docs).collect():
+        text, want = list(texts.items())[r.doc_id]
+        assert [(k, text[int(a) : int(b)]) for k, a, b in re.findall(r"(\w+):(\d+):(\d+)", r.spans)] == want
+
+
+def test_words_of_a_found_number_leave_the_labelled_run():
+    for text, rest in (
+        ("+1 (555) 123-4567, (555) 765-4321", "(555) 765-4321"),
+        ("+1 (826) 555-4081 190.137.223.204", "+1 (826) 555-4081"),
+    ):
+        runs, phone = personal_data.candidate_runs(text), personal_data.KINDS.index("phone")
+        labels = [np.full(len(run), phone) for run in runs]
+        spans = personal_data.added_spans(runs, labels, personal_data.base_spans(text))
+        assert [(kind, text[a:b]) for a, kind, b in spans] == [(phone, rest)]
+
+
 def test_field_labels_held_out_examples():
     examples = personal_data.EXAMPLES
     wrong = total = 0
