@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillscope.llm import byte_pairs, exact_copies, line_cleaning, near_copies, source_mixing
 from tillscope.llm.queries import documents, round_trip_digests, tokenizer_file
-from tillscope.session import work_path
+from tillscope.session import checkpoint_reliably, work_path
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,16 +23,41 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     )
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """The documents as a written table in which every row has its own number, ``_row``.
+
+    Ids may be repeated or null, so they cannot tell which row a decision is about.
+    """
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    path = work_path(docs.sparkSession, "numbered")
+    numbered.write.parquet(path)
+    return docs.sparkSession.read.schema(numbered.schema).parquet(path)
+
+
+def keep_firsts(numbered: DataFrame, groups: DataFrame) -> DataFrame:
+    """Drop all rows of each group but the one with the smallest id (null last).
+
+    ``groups`` has ``_row`` and ``_group``; rows that are not in it stay.
+    """
+    members = checkpoint_reliably(groups.join(numbered.select("_row", "doc_id"), "_row"))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    firsts = members.groupBy("_group").agg(F.min(order).alias("first")).select("first._row")
+    dropped = members.join(firsts, "_row", "left_anti").select("_row")
+    return numbered.join(dropped, "_row", "left_anti").drop("_row")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text. Rows without an id stay."""
-    dropped = exact_copies.mark_copies(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each text."""
+    numbered = number_rows(docs)
+    copies = exact_copies.mark_copies(numbered, "_row").where("group_size > 1")
+    return keep_firsts(numbered, copies.select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("_group")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near copies. Rows without an id stay."""
-    dropped = near_copies.link_near_copies(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each class of near copies."""
+    numbered = number_rows(docs)
+    copies = near_copies.link_near_copies(numbered, "_row").where("class_size > 1")
+    return keep_firsts(numbered, copies.select(F.col("doc_id").alias("_row"), F.col("class_id").alias("_group")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

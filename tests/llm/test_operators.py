@@ -233,3 +233,12 @@ def test_pipeline_stages_keep_the_columns(spark, docs):
         docs = stage(spark, docs, "")
         assert docs.dtypes == docs.select(docs.columns).dtypes and "bucket" in docs.columns
     assert corpus_pipeline.tokenize(spark, docs, "").count() > 0
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies])
+def test_one_row_of_each_text_stays_whatever_its_id(spark, stage):
+    a, b, c, d, e = (" ".join(f"{name}{i}" for i in range(12)) for name in "abcde")
+    rows = [(2, a), (1, a), (2, b), (3, c), (3, c), (None, d), (None, d), (None, e), (None, b)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = [tuple(r) for r in stage(spark, docs, "").collect()]
+    assert sorted(got, key=lambda r: r[1]) == [(1, a), (2, b), (3, c), (None, d), (None, e)]
