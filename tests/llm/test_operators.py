@@ -155,6 +155,21 @@ def test_token_files_and_counts_equal_the_library(spark, docs, rows, tokenizer,
     assert counts == {doc_id: len(ids) for doc_id, ids in want.items()}
 
 
+def test_texts_in_all_scripts_are_counted_by_the_transducer(tokenizer, monkeypatch):
+    library = token_files.load_tokenizer(tokenizer)[0]
+    texts = [
+        "Съешь ещё этих мягких булок", "Ξεσκεπάζω την ΨΥΧΟΦΘΌΡΑ βδελυγμία", "نص حكيم له سر قاطع", "天地玄黃 宇宙洪荒。",
+        "Tills™ it's 12 o'clock 👍🏽", "e\u0301te\u0301 İΣ ﬁ\u3000a\u00a0b", "",
+    ]
+    want = [len(library.encode(text, add_special_tokens=False).ids) for text in texts]
+
+    class Splitter:  # cannot encode
+        normalizer, pre_tokenizer = library.normalizer, library.pre_tokenizer
+
+    monkeypatch.setattr(token_counts, "load_tokenizer", lambda content: (Splitter, None))
+    assert token_counts.count_whole(texts, tokenizer).tolist() == want
+
+
 def test_any_token_is_read_alone():
     ids = np.random.default_rng(3).choice([1, 200, 300, 70_000, 20_000_000], 3000).astype(np.uint32)
     levels = token_files.pack_levels(ids)

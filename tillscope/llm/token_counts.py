@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.textarrays import LongTable, slices, text_bytes
-from tillscope.llm.token_files import load_tokenizer, words_of
+from tillscope.llm.token_files import SPECIAL, load_tokenizer, words_of
 
 START = 0
 _FINAL = 256
@@ -122,12 +122,42 @@ def transducer(content: str) -> Transducer:
     return Transducer(content)
 
 
+def count_whole(texts: list[str], content: str) -> np.ndarray:
+    """Tokens of texts that are not split into words yet.
+
+    The tokenizer normalizes and splits them, and the transducer counts the words. Only texts
+    with special strings are encoded by the tokenizer, as these are no words.
+    """
+    library, _ = load_tokenizer(content)
+    totals = np.zeros(len(texts), dtype=np.int64)
+    words, text_of = [], []
+    for at, text in enumerate(texts):
+        if any(special in text for special in SPECIAL):
+            totals[at] = len(library.encode(text, add_special_tokens=False).ids)
+            continue
+        own = [word for word, _ in library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(text))]
+        words += own
+        text_of.append(np.full(len(own), at))
+    if words:
+        # The split words are written in the byte alphabet, one character a byte.
+        data = np.frombuffer("".join(words).translate(byte_alphabet_table()).encode("latin-1"), dtype=np.uint8)
+        offsets = np.cumsum([0, *map(len, words)])
+        np.add.at(totals, np.concatenate(text_of), transducer(content).count(data, offsets))
+    return totals
+
+
+@lru_cache(maxsize=1)
+def byte_alphabet_table() -> dict[int, int]:
+    """:func:`byte_alphabet` for ``str.translate``."""
+    return {ord(c): b for c, b in byte_alphabet().items()}
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every whole text.
 
     ``tokenizer`` is the content of the tokenizer's JSON file. Null counts as an empty text. Texts
-    that normalization may change, or that hold the tokenizer's special strings, are counted by
-    the tokenizers library. Nothing is shuffled.
+    that normalization may change are normalized and split by the tokenizers library before they
+    are counted; those with the tokenizer's special strings are counted by it. Nothing is shuffled.
     """
     id_type = docs.select(doc_id).schema[0].dataType.simpleString()
 
@@ -143,9 +173,10 @@ def count_tokens(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
             sums = np.concatenate([[0], np.cumsum(by_word[words.indices.to_numpy(zero_copy_only=False)])])
             ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
             totals = np.diff(sums[ends], prepend=0)
-            for at in np.flatnonzero(lists.is_null().to_numpy(zero_copy_only=False)):
-                library, _ = load_tokenizer(tokenizer)
-                totals[at] = len(library.encode(batch.column("whole")[at].as_py(), add_special_tokens=False).ids)
+            unsplit = np.flatnonzero(lists.is_null().to_numpy(zero_copy_only=False))
+            texts = batch.column("whole").take(pa.array(unsplit))
+            for a, b in slices(texts):
+                totals[unsplit[a:b]] = count_whole(texts[a:b].to_pylist(), tokenizer)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("n_bytes"), pa.array(totals, pa.int64())],
                 names=["doc_id", "n_bytes", "n_tokens"],
