@@ -1,22 +1,13 @@
-"""Shared fixtures: a local Spark session, the test-data folder and result comparison."""
+"""Shared fixtures: a local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
-
-TABLES = ["sales_order", "sales_line", "calendar", "order_feed", "line_feed", "landed_rows"]
-
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR, no default)."""
-    return os.environ["TEST_DATA_DIR"]
+from support import data_root
 
 
 @pytest.fixture(scope="session")
@@ -51,61 +42,3 @@ def sf0001() -> str:
 def tmp_out():
     """A fresh scratch folder for one test."""
     return tempfile.mkdtemp(prefix="tillscope-test-")
-
-
-def plan_text(df) -> str:
-    """The physical plan Spark prints for ``df``."""
-    import contextlib
-    import io
-
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        df.explain(mode="formatted")
-    return buf.getvalue()
-
-
-def duck_connection(base_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(base_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
-    if isinstance(v, decimal.Decimal):
-        return v.normalize() if v != 0 else decimal.Decimal(0)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if hasattr(v, "tolist"):
-        return _norm(v.tolist())
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
-
-
-def normalized_rows(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
-
-
-def assert_same_rows(spark_df, expected_rows, columns=None):
-    """Compare a Spark result with expected rows as a multiset, column by column name."""
-    cols = columns or spark_df.columns
-    got = normalized_rows([tuple(r[c] for c in cols) for r in spark_df.collect()])
-    want = normalized_rows(expected_rows)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"first difference: got {g} want {w}"

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 import pytest
-from conftest import data_root
+from support import data_root
 
 from tillscope.operators import baskets
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from conftest import plan_text
+from support import plan_text
 
 from tillscope.functions.dates import normalize_day
 from tillscope.operators import joins, reports

@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import normalized_rows, plan_text
 from pyspark.sql import functions as F
+from support import normalized_rows, plan_text
 
 from tillscope.operators import joins
 from tillscope.plans import jobs

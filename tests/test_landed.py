@@ -10,7 +10,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import data_root
+from support import data_root
 
 from tillscope.sources.landed import MissingHeaderFieldError, ingest_line_rows, ingest_order_rows
 

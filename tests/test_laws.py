@@ -6,8 +6,8 @@ import math
 import os
 
 import pytest
-from conftest import assert_same_rows, data_root, duck_connection
 from pyspark.sql import functions as F
+from support import assert_same_rows, data_root, duck_connection
 
 from tillscope.operators import joins, reports
 from tillscope.plans import reports as report_jobs

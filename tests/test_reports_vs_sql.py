@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck_connection
+from support import assert_same_rows, duck_connection
 
 from tillscope.plans import feed_checks, jobs, reports, sql_reports
 from tillscope.plans.report_sql import REFERENCE_SQL
