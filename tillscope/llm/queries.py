@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillscope.llm import (
     byte_pairs,
     exact_copies,
+    fingerprints,
     line_cleaning,
     near_copies,
     personal_data,
@@ -117,3 +118,8 @@ def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *personal_data.PATTERN_COUNTS, F.sha2("base_spans", 256).alias("base_sha256"), "spans"
     )
+
+
+def fingerprint_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's fingerprint and the component of near copies it belongs to."""
+    return fingerprints.group_fingerprints(documents(spark, sf_dir))
