@@ -151,24 +151,20 @@ def close_pairs(
         yield homes[i], homes[j]
 
 
-def spanning_links(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> list[tuple[int, int]]:
-    """The pairs without those whose ends earlier pairs connect already: fewer than fingerprints."""
-    parent: dict[int, int] = {}
-
-    def root(x: int) -> int:
-        while (above := parent.setdefault(x, x)) != x:
-            parent[x] = parent[above]
-            x = above
+def star_links(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> list[tuple[int, int]]:
+    """Every fingerprint in the pairs, linked to one centre of all that the pairs connect with it."""
+    above: dict[int, int] = {}
+
+    def centre(x: int) -> int:
+        while (y := above.setdefault(x, x)) != x:
+            above[x] = above[y]
+            x = y
         return x
 
-    links = []
     for a, b in pairs:
         for x, y in zip(a.tolist(), b.tolist()):
-            i, j = root(x), root(y)
-            if i != j:
-                parent[i] = j
-                links.append((x, y))
-    return links
+            above[centre(x)] = centre(y)
+    return [(x, centre(x)) for x in list(above) if centre(x) != x]
 
 
 def fingerprint_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -188,8 +184,8 @@ def fingerprint_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 def link_fingerprints(prints: DataFrame, shard_size: int = SHARD_SIZE, most: int = MOST_BITS) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct ``fingerprint`` values close to each other.
 
-    Every pair at most ``most`` bits apart is found; per shard, those that close a circle are left
-    out. The driver holds a sample of ``SAMPLE_PER_SHARD`` fingerprints for each shard.
+    Every pair at most ``most`` bits apart is found. What a shard's pairs connect leaves it as a star,
+    so that there are fewer links than fingerprints and no long chains of them. The driver holds a sample of ``SAMPLE_PER_SHARD`` fingerprints for each shard.
     """
     shards = max(1, math.ceil(prints.count() / shard_size))
     sample = prints.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_PER_SHARD * shards).collect() if shards > 1 else []
@@ -207,7 +203,7 @@ def link_fingerprints(prints: DataFrame, shard_size: int = SHARD_SIZE, most: int
 
     def match(table: pa.Table) -> pa.Table:
         values, home = table.column("fingerprint").to_numpy().view(np.uint64), table.column("home").to_numpy()
-        links = np.array(spanning_links(close_pairs(values[home], values[~home], most)), dtype=np.uint64)
+        links = np.array(star_links(close_pairs(values[home], values[~home], most)), dtype=np.uint64)
         a, b = links.reshape(-1, 2).view(np.int64).T
         return pa.table({"a": pa.array(a), "b": pa.array(b)})
 
