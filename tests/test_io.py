@@ -31,8 +31,20 @@ def test_malformed_text_rows_are_kept_as_rejects_or_fail(spark, tmp_out):
         fh.write("O1,1,A,2,1.00,2.00\nO1,2,B,two,1.00,2.00\n")
     good, bad = files.split_rejects(files.read_table(spark, path, SALES_LINE_SCHEMA, "csv", on_bad_rows="keep"))
     assert [r.order_number for r in good.collect()] == ["O1"] and bad.count() == 1
-    with pytest.raises(Exception):
-        files.read_table(spark, path, SALES_LINE_SCHEMA, "csv", on_bad_rows="fail").collect()
+    assert bad.select("_corrupt_record").first()[0] == "O1,2,B,two,1.00,2.00" and good.select("item_id").count() == 1
+    strict = files.read_table(spark, path, SALES_LINE_SCHEMA, "csv", on_bad_rows="fail")
+    for rows in (strict, strict.select("order_number"), strict.where("quantity > 5")):
+        with pytest.raises(Exception, match="malformed row"):
+            rows.collect()
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_texts_keep_line_breaks_quotes_and_emptiness(spark, tmp_out, fmt):
+    # Made-up texts for the test.
+    rows = [(i, text) for i, text in enumerate(['a\nb', 'c\r\nd', '"', 'e "f", g\\', "", " ", None, "\\n"])]
+    files.write_table(spark.createDataFrame(rows, "id int, text string"), f"{tmp_out}/t", fmt)
+    back = files.read_table(spark, f"{tmp_out}/t", spark.createDataFrame(rows, "id int, text string").schema, fmt)
+    assert sorted(map(tuple, back.collect())) == rows
 
 
 def test_partition_overwrite_replaces_only_touched_partitions(spark, tmp_out):

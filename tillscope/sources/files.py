@@ -9,6 +9,8 @@ configured on the session.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,22 @@ from pyspark.sql import types as T
 TEXT_FORMATS = ("csv", "json")
 FORMATS = ("csv", "json", "parquet", "orc")
 CORRUPT_COLUMN = "_corrupt_record"
+# Quotes inside a text are doubled, outer spaces belong to it, NULL is an empty field.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def whole_rows(df: DataFrame, row: Column | None = None) -> DataFrame:
+    """``df`` with every column parsed, even if a query reads only some.
+
+    Spark notices a malformed row only when the failing column is parsed. Rows that pass through a
+    generator are built in full.
+    """
+    return df.select(F.inline(F.array(F.struct("*") if row is None else row)))
 
 
 def read_table(
@@ -28,40 +46,35 @@ def read_table(
 ) -> DataFrame:
     """Read files of ``fmt`` with ``schema``.
 
-    For CSV and JSON, ``on_bad_rows="fail"`` stops at the first malformed row and ``"keep"``
-    keeps it with NULL fields and its raw text in ``_corrupt_record`` (see :func:`split_rejects`).
+    For CSV and JSON, ``on_bad_rows="fail"`` stops at the first malformed row, whichever columns are
+    asked for, and ``"keep"`` keeps it with NULL fields and its raw text in ``_corrupt_record`` (see
+    :func:`split_rejects`). In CSV an empty field is NULL and ``""`` an empty text. Texts may hold line
+    breaks, so a CSV file is read by one task; for very large files without any, pass
+    ``{"multiLine": "false"}``, or use :mod:`tillscope.sources.archive`.
     """
     if fmt not in FORMATS:
         raise ValueError(f"fmt must be one of {FORMATS}")
+    if on_bad_rows not in ("fail", "keep"):
+        raise ValueError("on_bad_rows must be 'fail' or 'keep'")
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = (
-            reader.option("header", "true")
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-        )
-    if fmt in TEXT_FORMATS:
-        if on_bad_rows == "fail":
-            reader = reader.option("mode", "FAILFAST")
-        elif on_bad_rows == "keep":
-            schema = T.StructType([*schema.fields, T.StructField(CORRUPT_COLUMN, T.StringType())])
-            reader = reader.option("mode", "PERMISSIVE").option(
-                "columnNameOfCorruptRecord", CORRUPT_COLUMN
-            )
-        else:
-            raise ValueError("on_bad_rows must be 'fail' or 'keep'")
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    return reader.schema(schema).load(path)
+        # A new word for empty fields, which no text in the files equals.
+        reader = reader.options(**CSV_OPTIONS, multiLine="true", nullValue=uuid.uuid4().hex)
+    reader = reader.options(**(options or {}))
+    if fmt not in TEXT_FORMATS:
+        return reader.schema(schema).load(path)
+    kept = T.StructType([*schema.fields, T.StructField(CORRUPT_COLUMN, T.StringType())])
+    rows = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT_COLUMN).schema(kept).load(path)
+    if on_bad_rows == "keep":
+        return rows
+    message = F.concat(F.lit("malformed row: "), F.substring(CORRUPT_COLUMN, 1, 500))
+    sound = F.struct(*[f"`{name}`" for name in schema.names])
+    return whole_rows(rows, F.when(F.col(CORRUPT_COLUMN).isNotNull(), F.raise_error(message)).otherwise(sound))
 
 
 def split_rejects(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a ``keep`` read into (good rows, rejected raw text).
-
-    Spark only flags a malformed row when the failing column is parsed, so the full read is
-    cached before splitting; otherwise column pruning would hide some rejects.
-    """
-    full = df.cache()
+    """Split a ``keep`` read into (good rows, rejected raw text)."""
+    full = whole_rows(df)
     good = full.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
     bad = full.where(F.col(CORRUPT_COLUMN).isNotNull()).select(CORRUPT_COLUMN)
     return good, bad
@@ -97,12 +110,7 @@ def write_table(
         raise ValueError(f"fmt must be one of {FORMATS}")
     writer = df.write.format(fmt).mode(mode)
     if fmt == "csv":
-        # Spark's CSV writer trims values by default; ids with outer spaces must stay as stored.
-        writer = (
-            writer.option("header", "true")
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-        )
+        writer = writer.options(**CSV_OPTIONS, nullValue="", emptyValue='""')
     if partition_by:
         writer = writer.partitionBy(*partition_by)
         if mode == "overwrite":
