@@ -9,8 +9,9 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tillscope.streaming import feeds
+from tillscope.streaming import feeds, late_lines
 
 T0 = dt.datetime(2024, 10, 1, 10, 0, tzinfo=dt.timezone.utc)
 
@@ -164,3 +165,44 @@ def test_enrichment_with_a_kept_static_side(spark, tmp_out):
     run(feeds.append_to_files(enriched, out, f"{tmp_out}/ck"))
     got = sorted((r["msg_id"], r["location_id"], r["date_id"]) for r in spark.read.parquet(out).collect())
     assert got == [(1, "S1", "2024-10-01"), (1, "S2", "2024-10-01"), (4, "S1", "2024-10-01"), (4, "S2", "2024-10-01")]
+
+
+def test_late_lines_leave_the_totals_but_not_the_audit(spark, tmp_out):
+    land = Landing(f"{tmp_out}/in", feeds.LINE_FEED_SCHEMA)
+    out, ck = f"{tmp_out}/audit", f"{tmp_out}/ck"
+    hour, late = line(1, "O1", "A", "1.00", at(10), at(11)), line(2, "O2", "B", "2.50", at(59), at(200))
+    land.land([hour, hour, line(3, "O3", "C", "4.00", at(179), at(180))])
+    land.land([late[:-1] + (at(181),), line(4, "O4", "C", "8.00", at(180), at(181))])  # the first hour is open still
+    run(late_lines.audit_late_lines(stream(spark, land.path), out, ck))
+    land.land([late, late, line(5, "O5", "C", "-1.00", at(60), at(201))])  # the second hour is open still
+    write = late_lines.audit_batch(out)
+
+    def write_then_stop(batch, batch_id):
+        write(batch, batch_id)
+        raise StopAfterWrite()
+
+    query = stream(spark, land.path).writeStream.option("checkpointLocation", ck).foreachBatch(write_then_stop)
+    with pytest.raises(Exception):
+        query.trigger(availableNow=True).start().awaitTermination()
+    run(late_lines.audit_late_lines(stream(spark, land.path), out, ck))  # the batch is replayed
+
+    assert sorted(map(tuple, late_lines.left_out_lines(spark, out).collect())) == sorted(
+        tuple(v.astimezone().replace(tzinfo=None) if isinstance(v, dt.datetime) else v for v in late) for _ in range(2)
+    )
+    minute = F.floor((F.unix_seconds("window_start") - int(T0.timestamp())) / 60)
+    totals = {r[0]: tuple(r)[1:] for r in late_lines.hourly_totals(spark, out).select(minute, "line_count", "total_amount").collect()}
+    assert totals == {0: (3, Decimal("4.50")), 60: (1, Decimal("-1.00")), 120: (1, Decimal("4.00")), 180: (1, Decimal("8.00"))}
+    report = late_lines.late_line_report(spark, out)
+    got = {r[0]: tuple(r)[1:] for r in report.select(minute, *report.columns[2:]).collect()}
+    assert got.pop(0) == (5, Decimal("9.50"), 2, Decimal("5.00"))
+    assert got == {m: (*t, 0, Decimal("0.00")) for m, t in totals.items() if m}
+
+
+def test_dedup_state_is_released_after_a_day_of_received_at(spark, tmp_out):
+    land = Landing(f"{tmp_out}/in", feeds.LINE_FEED_SCHEMA)
+    for day in range(5):
+        land.land([line(10 * day + i, "O", "A", "1.00", at(0), at(day * 1500 + i)) for i in range(10)])
+    query = feeds.append_to_files(feeds.dedup_messages(stream(spark, land.path)), f"{tmp_out}/out", f"{tmp_out}/ck")
+    run(query)
+    kept = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert max(kept) <= 30 and kept[-1] <= 10 and spark.read.parquet(f"{tmp_out}/out").count() == 50

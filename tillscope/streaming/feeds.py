@@ -8,8 +8,7 @@ returns streaming DataFrames; the sink helpers at the bottom start the queries.
 State is always bounded: windowed aggregates and joins carry event-time watermarks so Spark
 drops a window's or an unmatched row's state once no on-time row can reach it, and running
 totals are keyed by item or store (a bounded key space), never by order or message. The only
-per-message state, in :func:`dedup_messages`, expires two days after the message was last
-read.
+per-message state, in :func:`dedup_messages`, is released a day after the message's last delivery.
 """
 
 from __future__ import annotations
@@ -276,8 +275,9 @@ def _dedup_group(window_us: int):
             keep.append(last is None or abs(r - last) > window_us)
             last = r if last is None else max(r, last)
         state.update((int(last),))
-        state.setTimeoutTimestamp(state.getCurrentProcessingTimeMs() + 2 * window_us // 1000)
-        out = pdf.loc[keep].drop(columns=["_r", "_read_at"])
+        # The watermark runs one window behind, so it gets here when the window has passed.
+        state.setTimeoutTimestamp(int(last) // 1000 + 1)
+        out = pdf.loc[keep].drop(columns=["_r"])
         if len(out):
             yield out
 
@@ -287,12 +287,12 @@ def _dedup_group(window_us: int):
 def dedup_messages(lines: DataFrame, window_hours: int = 24) -> DataFrame:
     """Drop a delivery when the same ``msg_id`` was delivered no more than ``window_hours`` before.
 
-    The watermark follows the time of reading, so a new message is kept however late or out of
-    order it is read. Of deliveries read out of order, the one read first stays. Per message the
-    state is the last delivery time; it expires twice the window after the message was last read,
-    so state is bounded by recent messages and a job that lags by up to a window misses no copy.
+    Per message the state is its last delivery time. It is released once messages received more than
+    ``window_hours`` later have been read, however fast or slowly the feed is read. Deliveries may be
+    read out of order by up to the window; of those the one read first stays. Still older ones are left
+    out, and the query's progress counts them as rows dropped by the watermark.
     """
-    clocked = lines.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", "1 minute")
+    clocked = lines.withWatermark("received_at", f"{window_hours} hours")
     return clocked.groupBy("msg_id").applyInPandasWithState(
         _dedup_group(window_hours * 3600 * 1_000_000),
         lines.schema,
