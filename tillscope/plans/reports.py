@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import baskets, joins, quality, ranking, reports, sets
+from tillscope.operators import baskets, joins, quality, ranking, reports, sets, trends
 from tillscope.operators.filters import filter_sales as _filter_sales
 from tillscope.sources.tables import SalesTables, read_sales_tables
 
@@ -362,3 +362,18 @@ def data_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_calendar_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The calendar as given, typed to its ten columns."""
     return _tables(spark, base_dir).calendar
+
+
+# --- trends -----------------------------------------------------------------------------------
+
+
+def price_change_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each item's sales in the four weeks before and after a change of its price."""
+    t = _tables(spark, base_dir)
+    return trends.price_change_effect(t.orders, t.lines, t.calendar)
+
+
+def forecast_store_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each store's revenue on the last 28 days, forecast from what it sold before."""
+    t = _tables(spark, base_dir)
+    return trends.forecast_store_sales(t.orders, t.lines, t.calendar)
