@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 
 import duckdb
 import pytest
-from support import data_root
+from support import assert_same_rows, data_root
 
 from tillscope.operators import baskets
+from tillscope.operators.calendar import build_calendar
 
 # Made-up baskets for the test: one order has a NULL item, one only NULL items.
 LINES = [
@@ -72,3 +74,31 @@ def test_pairs_match_sql_self_join(spark):
     assert all(len(k) <= 2 for k in got) or all(
         tuple(sorted(s)) in got for k in got for s in itertools.combinations(k, len(k) - 1)
     )
+
+
+def test_sets_in_baskets_equal_brute_force(spark):
+    # Made-up baskets with sets of up to four items.
+    rng = random.Random(3)
+    held = {f"O{i}": set(rng.sample("abcdefg", rng.randint(0, 6))) | {"z"} for i in range(60)}
+    frequent = brute_force(list(held.values()), 12)
+    assert max(map(len, frequent)) >= 4
+    b = spark.createDataFrame([(o, list(items)) for o, items in held.items()], "order_number string, items array<string>")
+    sets = spark.createDataFrame([(list(s),) for s in frequent], "items array<string>")
+    got = sorted((r.order_number, tuple(r["set"])) for r in baskets.contained_sets(b, sets).collect())
+    assert got == sorted((o, s) for o, items in held.items() for s in frequent if set(s) <= items)
+
+
+def test_basket_mix_per_store_and_month(spark):
+    orders = [("O1", "S1", "2024-01-05"), ("O1", "S1", "2024-1-6"), ("O1", None, "2024-02-01"), ("O2", "S1", "2024-01-31"),
+              ("O3", "S2", "2024-01-01"), ("O4", "S1", "2024-01-01"), ("O5", "S1", "2024-01-01"), ("O2", "S1", "nonsense")]
+    got = baskets.store_basket_mix(
+        spark.createDataFrame(orders, "order_number string, location_id string, date_id string"),
+        lines_df(spark), build_calendar(spark, "2024-01-01", "2024-02-28"), min_support=0.5,
+    )
+    # Of four baskets, a, b and c are in 3, 3 and 2, a with b and a with c in 2 each.
+    want = [
+        ("S1", 202401, ["a"], 3, 2), ("S1", 202401, ["b"], 3, 3), ("S1", 202401, ["c"], 3, 1), ("S1", 202401, ["a", "b"], 3, 2),
+        ("S1", 202401, ["a", "c"], 3, 1), ("S2", 202401, ["a"], 1, 1), ("S2", 202401, ["c"], 1, 1), ("S2", 202401, ["a", "c"], 1, 1),
+        *[(None, 202402, s, 1, 1) for s in (["a"], ["b"], ["c"], ["a", "b"], ["a", "c"])],
+    ]
+    assert_same_rows(got, [(*row, row[4] / row[3]) for row in want])

@@ -364,6 +364,12 @@ def load_calendar_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return _tables(spark, base_dir).calendar
 
 
+def store_basket_mix(spark: SparkSession, base_dir: str, min_support: float = 0.01) -> DataFrame:
+    """Per store and month, the share of baskets that hold each frequent item set."""
+    t = _tables(spark, base_dir)
+    return baskets.store_basket_mix(t.orders, t.lines, t.calendar, min_support)
+
+
 # --- trends -----------------------------------------------------------------------------------
 
 
