@@ -39,9 +39,13 @@ class Phrases:
         self.data, self.offsets = text_bytes(column)
         lengths = np.diff(self.offsets)
         counts = np.maximum(lengths - SIZE + 1, 0)
-        self.doc = np.repeat(np.arange(len(lengths)), counts)
-        first = np.repeat(self.offsets[:-1] - np.cumsum(counts) + counts, counts)
-        self.at = first + np.arange(len(first))
+        place = np.uint32 if len(self.data) < 1 << 32 else np.int64
+        self.doc = np.repeat(np.arange(len(lengths), dtype=place), counts)
+        inside = np.zeros(len(self.data) + 1, dtype=np.int8)  # a text under 50 bytes has no start
+        some = counts > 0
+        inside[self.offsets[:-1][some]] += 1
+        inside[(self.offsets[:-1] + counts)[some]] -= 1
+        self.at = np.flatnonzero(np.cumsum(inside, dtype=np.int8)).astype(place)
         self.strings = hash_windows(self.data, SIZE)[self.at]
         smallest = hash_windows(self.data, TRIGGER)
         width = 1
@@ -49,7 +53,8 @@ class Phrases:
             smallest = np.minimum(smallest[:-width], smallest[width:])
             width *= 2
         rest = SIZE - TRIGGER + 1 - width
-        triggers = np.minimum(smallest[self.at], smallest[self.at + rest])
+        triggers = np.minimum(smallest[: len(smallest) - rest], smallest[rest:])[self.at]
+        del smallest, inside
         new = np.ones(len(triggers), dtype=bool)
         new[1:] = (triggers[1:] != triggers[:-1]) | (self.doc[1:] != self.doc[:-1])
         self.starts = np.flatnonzero(new)

@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 19
+#: Windows hashed at once, which bounds the memory for long inputs.
+WINDOWS_AT_ONCE = 1 << 17
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return separate words.
 IS_SPACE = np.zeros(256, dtype=bool)
@@ -101,13 +103,17 @@ def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 def hash_windows(data: np.ndarray, size: int) -> np.ndarray:
     """:func:`hash_spans` of every run of ``size`` bytes, by its first byte."""
-    powers, inverses = _power_tables(len(data))
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[data] * powers[: len(data)], out=sums[1:])
-    hashes = sums[size:] - sums[:-size]
-    hashes *= inverses[: len(hashes)]
-    hashes += np.uint64(size)
-    return mix(hashes)
+    hashes = np.empty(max(0, len(data) - size + 1), dtype=np.uint64)
+    powers, inverses = _power_tables(WINDOWS_AT_ONCE + size)
+    for start in range(0, len(hashes), WINDOWS_AT_ONCE):
+        block = data[start : start + WINDOWS_AT_ONCE + size - 1]
+        sums = np.zeros(len(block) + 1, dtype=np.uint64)
+        np.cumsum(_BYTE_CODES[block] * powers[: len(block)], out=sums[1:])
+        found = sums[size:] - sums[:-size]
+        found *= inverses[: len(found)]
+        found += np.uint64(size)
+        hashes[start : start + len(found)] = mix(found)
+    return hashes
 
 
 def sums_by_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
