@@ -1,6 +1,6 @@
 """Removing passages that repeat across documents, after prefix-free parsing.
 
-Every string of 50 bytes holds a trigger: the 32-byte string inside it with the smallest rolling
+Every string of 50 bytes holds a trigger: the 24-byte string inside it with the smallest rolling
 hash. Consecutive 50-byte strings with the same trigger form a phrase, so texts that share a
 passage are parsed alike inside it. Documents lie in blocks in order of id. The dictionary of
 phrases is ordered by trigger, in ranges that each have one owner, which tells every block which
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillscope.llm.textarrays import hash_windows, mix, text_bytes
 
 SIZE = 50
-TRIGGER = 32
+TRIGGER = 24
 BLOCK_BYTES = 2 << 20
 #: Stands for the phrases of a trigger that has several in one block.
 SEVERAL = np.uint64(0)
@@ -90,12 +90,23 @@ class Phrases:
         return places[self.doc[places[first]][which] < self.doc[places]]
 
 
+def pack_sorted(keys: np.ndarray) -> bytes:
+    """Sorted keys as steps, the first bytes of all steps first: most of those are zero and compress."""
+    return np.diff(keys, prepend=np.uint64(0)).astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    """The keys that :func:`pack_sorted` got."""
+    steps = np.frombuffer(packed, dtype=np.uint8).reshape(8, -1).T.copy().view(">u8").ravel()
+    return np.cumsum(steps.astype(np.uint64), dtype=np.uint64)
+
+
 def _send(block: int, step: int, owners: int, keys: np.ndarray, values: np.ndarray) -> list[dict]:
     """One message per owner; ``keys`` are in order and every owner has one range of them."""
     owner = (keys >> np.uint64(40)).astype(np.int64) * owners >> 24
     bounds = np.searchsorted(owner, np.arange(owners + 1))
     return [
-        {"block": block, "owner": o, "step": step, "keys": keys[a:b].tobytes(), "values": values[a:b].tobytes()}
+        {"block": block, "owner": o, "step": step, "keys": pack_sorted(keys[a:b]), "values": values[a:b].tobytes()}
         for o, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]))
         if b > a
     ]
@@ -107,7 +118,7 @@ def _answer(table: pa.Table) -> pa.Table:
     1: the same value came from an earlier block. 2: the key has different values.
     """
     rows = sorted(table.to_pylist(), key=lambda r: r["block"])
-    keys = np.concatenate([np.frombuffer(r["keys"], dtype=np.uint64) for r in rows])
+    keys = np.concatenate([unpack_sorted(r["keys"]) for r in rows])
     values = np.concatenate([np.frombuffer(r["values"], dtype=np.uint64) for r in rows])
     ends = np.cumsum([len(r["keys"]) // 8 for r in rows])
     order = np.lexsort((values, keys))  # stable: equal entries stay in order of block
