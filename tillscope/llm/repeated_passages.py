@@ -17,7 +17,6 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +25,8 @@ from tillscope.llm.textarrays import hash_windows, mix, text_bytes
 SIZE = 50
 TRIGGER = 24
 BLOCK_BYTES = 2 << 20
+#: An owner answers its keys in so many parts, which bounds the memory for sorting them.
+OWNER_PARTS = 8
 #: Stands for the phrases of a trigger that has several in one block.
 SEVERAL = np.uint64(0)
 
@@ -112,15 +113,11 @@ def _send(block: int, step: int, owners: int, keys: np.ndarray, values: np.ndarr
     ]
 
 
-def _answer(table: pa.Table) -> pa.Table:
-    """What an owner finds for each key of each block.
+def _judge(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """What is known of each key, in order of block.
 
     1: the same value came from an earlier block. 2: the key has different values.
     """
-    rows = sorted(table.to_pylist(), key=lambda r: r["block"])
-    keys = np.concatenate([unpack_sorted(r["keys"]) for r in rows])
-    values = np.concatenate([np.frombuffer(r["values"], dtype=np.uint64) for r in rows])
-    ends = np.cumsum([len(r["keys"]) // 8 for r in rows])
     order = np.lexsort((values, keys))  # stable: equal entries stay in order of block
     k, v = keys[order], values[order]
     same_key = np.append(False, k[1:] == k[:-1])
@@ -130,12 +127,28 @@ def _answer(table: pa.Table) -> pa.Table:
     differ = (np.maximum.reduceat(v, starts) != np.minimum.reduceat(v, starts)) | (np.minimum.reduceat(v, starts) == SEVERAL)
     flags = np.zeros(len(k), dtype=np.uint8)
     flags[order] = seen + 2 * np.repeat(differ & (sizes > 1), sizes)
+    return flags
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """What an owner finds for each key of each block, one part of its range of keys after the other."""
+    rows = sorted(table.to_pylist(), key=lambda r: r["block"])
+    keys = [unpack_sorted(r.pop("keys")) for r in rows]
+    values = [np.frombuffer(r.pop("values"), dtype=np.uint64) for r in rows]
+    flags = [np.zeros(len(k), dtype=np.uint8) for k in keys]
+    low, high = min(int(k[0]) for k in keys), max(int(k[-1]) for k in keys)
+    edges = np.array([low + (high - low) * i // OWNER_PARTS for i in range(1, OWNER_PARTS)], dtype=np.uint64)
+    bounds = [np.concatenate([[0], np.searchsorted(k, edges), [len(k)]]) for k in keys]
+    for part in range(OWNER_PARTS):
+        spans = [slice(b[part], b[part + 1]) for b in bounds]
+        some = np.concatenate([k[span] for k, span in zip(keys, spans)])
+        if len(some):
+            found = _judge(some, np.concatenate([v[span] for v, span in zip(values, spans)]))
+            ends = np.cumsum([span.stop - span.start for span in spans])
+            for flag, span, piece in zip(flags, spans, np.split(found, ends[:-1])):
+                flag[span] = piece
     return pa.Table.from_pylist(
-        [
-            {"block": r["block"], "owner": r["owner"], "step": r["step"], "keys": None, "values": flags[b - len(r["keys"]) // 8 : b].tobytes()}
-            for r, b in zip(rows, ends)
-        ],
-        schema=_MESSAGE_ARROW,
+        [{**r, "keys": None, "values": flag.tobytes()} for r, flag in zip(rows, flags)], schema=_MESSAGE_ARROW
     )
 
 
@@ -156,6 +169,8 @@ def into_blocks(docs: DataFrame, doc_id: str, text: str, block_bytes: int = BLOC
     Blocks are ranges of ids with equal numbers of documents, ``block_bytes`` each on average.
     Null ids come last. The driver holds one bound per block.
     """
+    from pyspark.ml.feature import Bucketizer  # here, because every task would load the whole package
+
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(1, math.ceil(total / block_bytes))
