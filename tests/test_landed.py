@@ -143,3 +143,18 @@ def test_landed_tables_match_python_parser(spark, sf):
     lines, _ = ingest_line_rows(df)
     assert set(tuple(r) for r in orders.collect()) == want_orders
     assert set(tuple(r) for r in lines.collect()) == want_lines
+
+
+@pytest.mark.parametrize("digits", [16, 17, 20, 30])
+def test_an_amount_that_does_not_fit_is_quarantined_alone(spark, digits):
+    # Made-up records with a damaged price or amount.
+    huge = "9" * digits
+    record = '{"orderNumber": "SO1", "rownum": 1, "itemId": "A", "number": 1, "price": %s, "amount": %s}'
+    df = landed(spark, {
+        "landing/lines-b1.json": [record % (huge, 1), record % (1, "-" + huge), record % (1, 1)],
+        "landing/lines-b2.csv": [LINE_CSV[0], f"{huge},1,1,A,1,SO2", f"1,{huge}.25,1,A,1,SO2", "1,1,1,A,1,SO2"],
+    })
+    accepted, rejected = ingest_line_rows(df)
+    fits = digits == 16
+    assert accepted.count() == (6 if fits else 2) and rejected.count() == (0 if fits else 4)
+    assert accepted.where("price IS NULL OR amount IS NULL").isEmpty()

@@ -11,6 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tillscope.operators.calendar import build_calendar
+from tillscope.operators.joins import join_order_calendar
+from tillscope.sources.tables import SALES_ORDER_SCHEMA
 from tillscope.streaming import feeds, late_lines
 
 T0 = dt.datetime(2024, 10, 1, 10, 0, tzinfo=dt.timezone.utc)
@@ -206,3 +209,28 @@ def test_dedup_state_is_released_after_a_day_of_received_at(spark, tmp_out):
     run(query)
     kept = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
     assert max(kept) <= 30 and kept[-1] <= 10 and spark.read.parquet(f"{tmp_out}/out").count() == 50
+
+
+def test_headers_that_arrive_later_are_seen_and_earlier_ones_not_read_again(spark, tmp_out):
+    headers, land = Landing(f"{tmp_out}/headers", SALES_ORDER_SCHEMA), Landing(f"{tmp_out}/in", feeds.LINE_FEED_SCHEMA)
+    headers.land([("O1", "S1", "2024-10-1"), ("O3", None, "2024-10-01")])
+    calendar = build_calendar(spark, "2024-10-01", "2024-10-02")
+    read = []
+
+    def prepare(orders):
+        read.append(orders.count())
+        return join_order_calendar(orders, calendar)
+
+    kept = feeds.KeptHeaders(spark, headers.path, prepare)
+    for day, order in enumerate(("O1", "O2", "O2")):
+        land.land([line(10 * day + i, o, "A", "1.50", at(day), at(day)) for i, o in enumerate((order, "O3"))])
+        run(feeds.enrich_arriving(stream(spark, land.path), kept, f"{tmp_out}/out", f"{tmp_out}/ck"))
+        run(feeds.total_arriving(stream(spark, land.path), kept, f"{tmp_out}/totals", f"{tmp_out}/ck2"))
+        if day == 1:
+            headers.land([("O2", "S2", "2024-10-02")])
+    assert read == [2, 1]
+    assert sorted(r.msg_id for r in spark.read.parquet(f"{tmp_out}/out").collect()) == [0, 1, 11, 20, 21]
+    totals = feeds.summed_store_totals(spark.read.parquet(f"{tmp_out}/totals")).collect()
+    assert {r.location_id: (r.line_count, r.total_amount) for r in totals} == {
+        "S1": (1, Decimal("1.50")), "S2": (1, Decimal("1.50")), None: (3, Decimal("4.50"))
+    }

@@ -147,6 +147,10 @@ def ingest_order_rows(rows: DataFrame, check_headers: bool = True) -> tuple[Data
 
 
 def _typed_line(order: Column, rownum: Column, item: Column, number: Column, price: Column, amount: Column):
+    def cents(text: Column) -> Column:
+        """The amount rounded half away from zero, or NULL if it is too large for the table."""
+        return F.round(text.try_cast("decimal(38,18)"), 2).try_cast(MONEY)
+
     valid = (
         rownum.rlike(_WHOLE)
         & number.rlike(_WHOLE)
@@ -154,14 +158,16 @@ def _typed_line(order: Column, rownum: Column, item: Column, number: Column, pri
         & amount.rlike(_DECIMAL)
         & rownum.try_cast("int").isNotNull()
         & number.try_cast("int").isNotNull()
+        & cents(price).isNotNull()
+        & cents(amount).isNotNull()
     )
     values = [
         order.alias("order_number"),
         rownum.try_cast("int").alias("row_num"),
         F.when(item != "", item).alias("item_id"),
         number.try_cast("int").alias("quantity"),
-        F.round(price.try_cast("decimal(38,18)"), 2).cast(MONEY).alias("price"),
-        F.round(amount.try_cast("decimal(38,18)"), 2).cast(MONEY).alias("amount"),
+        cents(price).alias("price"),
+        cents(amount).alias("amount"),
     ]
     return F.coalesce(valid, F.lit(False)), values
 
@@ -171,7 +177,7 @@ def ingest_line_rows(rows: DataFrame, check_headers: bool = True) -> tuple[DataF
 
     A record is accepted when it is a complete JSON object (``.json``) or a CSV line of exactly
     six fields (``.csv``), rownum and number are whole numbers and price and amount are decimal
-    numbers. Price and amount are rounded half away from zero to cents; item ids keep their
+    numbers that fit the table. Price and amount are rounded half away from zero to cents; item ids keep their
     spaces (empty or JSON null is NULL).
     """
     lines = _landed_lines(rows, "/lines-")

@@ -13,7 +13,8 @@ per-message state, in :func:`dedup_messages`, is released a day after the messag
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark import StorageLevel
@@ -24,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillscope.operators.joins import join_order_calendar
-from tillscope.sources.tables import MONEY
+from tillscope.sources.tables import MONEY, SALES_ORDER_SCHEMA
 
 LINE_FEED_SCHEMA = T.StructType(
     [
@@ -52,6 +53,22 @@ ORDER_FEED_SCHEMA = T.StructType(
 )
 
 
+ENRICHED_COLUMNS = [
+    "msg_id",
+    "order_number",
+    "row_num",
+    "item_id",
+    "quantity",
+    "price",
+    "amount",
+    "sold_at",
+    "location_id",
+    "date_id",
+    "the_year",
+    "year_month",
+]
+
+
 def read_feed(
     spark: SparkSession,
     path: str,
@@ -96,20 +113,7 @@ def enrich_lines(
     dated = join_order_calendar(orders, calendar).select(
         "order_number", "location_id", "date_id", "the_year", "year_month"
     )
-    return lines.join(_static(dated, refresh_static), "order_number").select(
-        "msg_id",
-        "order_number",
-        "row_num",
-        "item_id",
-        "quantity",
-        "price",
-        "amount",
-        "sold_at",
-        "location_id",
-        "date_id",
-        "the_year",
-        "year_month",
-    )
+    return lines.join(_static(dated, refresh_static), "order_number").select(*ENRICHED_COLUMNS)
 
 
 def lines_with_store(lines: DataFrame, orders: DataFrame, refresh_static: bool = True) -> DataFrame:
@@ -118,6 +122,66 @@ def lines_with_store(lines: DataFrame, orders: DataFrame, refresh_static: bool =
     return lines.join(stores, "order_number")
 
 
+class KeptHeaders:
+    """Order headers that are read and prepared once, and grow as new files arrive.
+
+    A stream that joins a stored table reads all of it again for every micro-batch. Here each batch
+    reads only the header files that came since the last one; what earlier files gave stays on the
+    executors (memory, spilling to disk, recomputed from the files if an executor is lost).
+    """
+
+    def __init__(self, spark: SparkSession, path: str, prepare: Callable[[DataFrame], DataFrame]):
+        self.spark, self.path, self.prepare = spark, path, prepare
+        self.seen: set[str] = set()
+        self.parts: list[DataFrame] = []
+
+    def current(self) -> DataFrame:
+        """All headers that have arrived by now, prepared."""
+        new = set(self.spark.read.schema(SALES_ORDER_SCHEMA).parquet(self.path).inputFiles()) - self.seen
+        if new or not self.parts:
+            headers = self.spark.createDataFrame([], SALES_ORDER_SCHEMA)
+            if new:
+                headers = self.spark.read.schema(SALES_ORDER_SCHEMA).parquet(*sorted(new))
+            self.parts.append(self.prepare(headers).persist(StorageLevel.MEMORY_AND_DISK))
+            self.seen |= new
+        return reduce(DataFrame.unionByName, self.parts)
+
+
+def dated_headers(spark: SparkSession, path: str, calendar: DataFrame) -> KeptHeaders:
+    """Headers at ``path`` with their store and calendar day, for :func:`enrich_arriving`."""
+    return KeptHeaders(spark, path, lambda orders: join_order_calendar(orders, calendar))
+
+
+def store_headers(spark: SparkSession, path: str) -> KeptHeaders:
+    """Headers at ``path`` with their store, for :func:`total_arriving`."""
+    return KeptHeaders(spark, path, lambda orders: orders.select("order_number", "location_id"))
+
+
+def enrich_arriving(lines: DataFrame, headers: KeptHeaders, path: str, checkpoint: str) -> StreamingQuery:
+    """:func:`enrich_lines` with headers that may arrive while the stream runs, written per batch."""
+
+    def enrich(batch: DataFrame) -> DataFrame:
+        return batch.join(headers.current(), "order_number").select(*ENRICHED_COLUMNS)
+
+    return write_batches(lines, path, checkpoint, transform=enrich)
+
+
+def total_arriving(lines: DataFrame, headers: KeptHeaders, path: str, checkpoint: str) -> StreamingQuery:
+    """What each batch adds to the totals of every store; :func:`summed_store_totals` adds them up."""
+
+    def total(batch: DataFrame) -> DataFrame:
+        return _store_totals(batch.join(headers.current(), "order_number"))
+
+    return write_batches(lines, path, checkpoint, transform=total)
+
+
+def summed_store_totals(batches: DataFrame) -> DataFrame:
+    """Running line count and amount per store from the batches of :func:`total_arriving`."""
+    return batches.groupBy("location_id").agg(
+        F.sum("line_count").alias("line_count"), F.sum("total_amount").cast("decimal(28,2)").alias("total_amount")
+    )
+
+
 # --- event-time windows ------------------------------------------------------------------------
 
 
@@ -206,7 +270,11 @@ def item_running_totals(lines: DataFrame) -> DataFrame:
 
 def store_running_totals(lines: DataFrame, orders: DataFrame, refresh_static: bool = True) -> DataFrame:
     """Running line count and amount per store, store taken from the static headers."""
-    return lines_with_store(lines, orders, refresh_static).groupBy("location_id").agg(
+    return _store_totals(lines_with_store(lines, orders, refresh_static))
+
+
+def _store_totals(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
     )
@@ -320,11 +388,17 @@ def append_to_files(
     return writer.start()
 
 
-def batch_writer(path: str, fmt: str = "parquet"):
-    """A ``foreachBatch`` function writing batch N to ``path/batch_id=N`` (replacing it)."""
+def batch_writer(
+    path: str, fmt: str = "parquet", transform: Callable[[DataFrame], DataFrame] | None = None
+):
+    """A ``foreachBatch`` function writing batch N to ``path/batch_id=N`` (replacing it).
+
+    ``transform`` is applied to each batch first.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Overwriting the batch's own folder makes a replayed batch replace its earlier output.
+        batch = transform(batch) if transform else batch
         batch.write.mode("overwrite").format(fmt).save(f"{path}/batch_id={batch_id}")
 
     return write_batch
@@ -337,6 +411,7 @@ def write_batches(
     output_mode: str = "append",
     fmt: str = "parquet",
     available_now: bool = True,
+    transform: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Write each micro-batch to ``path/batch_id=N``, replacing that folder on replay.
 
@@ -347,7 +422,7 @@ def write_batches(
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(path, fmt))
+        .foreachBatch(batch_writer(path, fmt, transform))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
