@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from support import assert_same_rows, duck_connection
 
 from tillscope.operators.calendar import build_calendar
-from tillscope.operators.trends import forecast_store_sales, price_change_effect
+from tillscope.operators.trends import (
+    forecast_store_sales,
+    price_change_effect,
+    revenue_change_drivers,
+    unusual_store_days,
+)
 from tillscope.plans import reports
 from tillscope.sources.tables import SALES_LINE_SCHEMA, SALES_ORDER_SCHEMA, read_sales_tables
 
@@ -92,3 +97,54 @@ def test_forecast_follows_the_weekday_and_ignores_the_horizon(spark):
     changed = lines.withColumn("amount", F.when(F.substring("order_number", 2, 9).cast("int") >= 422, 5000).otherwise(F.col("amount")).cast("decimal(18,2)"))
     again = {r.date_id: r.predicted_amount for r in forecast_store_sales(orders, changed, calendar).collect()}
     assert again == {day: r.predicted_amount for day, r in got.items()}
+
+
+def test_lows_and_highs_against_the_same_weekday(spark):
+    amounts = {day: 10 + day % 3 for day in range(0, 385, 1) if day not in (371, 372)}  # closed on two days
+    amounts |= {364: 12, 365: 13, 366: 9}
+    rows = [(day, "A", 1, "1.00", f"{amount}.00") for day, amount in amounts.items()]
+    calendar = build_calendar(spark, START, START + dt.timedelta(days=400)).where(
+        F.col("date_id") != str(START + dt.timedelta(days=372))
+    )
+    got = unusual_store_days(*sold(spark, rows, store=None), calendar)
+    want = [(365, "high", 13, 10, 12), (366, "low", 9, 10, 12), (371, "low", 0, 10, 12)]
+    assert_same_rows(got, [(None, str(START + dt.timedelta(days=d)), kind, *map(Decimal, rest)) for d, kind, *rest in want])
+
+
+def test_unusual_days_equal_brute_force(spark, sf0001):
+    t = read_sales_tables(spark, sf0001)
+    one_store = t.orders.withColumn("location_id", F.lit("all"))  # so that most days have sales
+    from tillscope.operators.joins import join_order_sales
+
+    sales = join_order_sales(one_store, t.lines, t.calendar).groupBy("date_id").agg(F.sum("amount").alias("a")).collect()
+    amounts = {dt.date.fromisoformat(r.date_id): r.a for r in sales}
+    first, last, want = min(amounts), max(amounts), []
+    known = {dt.date.fromisoformat(r.date_id) for r in t.calendar.collect()}
+    days = {d: amounts.get(d, Decimal(0)) for d in known if first <= d <= last}
+    for day, amount in days.items():
+        before = [days[d] for week in range(1, 53) if (d := day - dt.timedelta(weeks=week)) in days]
+        if (day - first).days >= 364 and not min(before) <= amount <= max(before):
+            want.append(("all", str(day), "low" if amount < min(before) else "high", amount, min(before), max(before)))
+    assert_same_rows(unusual_store_days(one_store, t.lines, t.calendar), want)
+    assert want
+
+
+def test_yearly_changes_by_volume_price_and_range(spark):
+    rows = [
+        (0, "A", 3, "1.00", "10.00"), (366, "A", 4, "1.00", "20.00"),  # 10 / 3 more at the old revenue per unit
+        (0, "B", 8, "1.00", "0.04"), (366, "B", 1, "1.00", "0.01"),  # half a cent is rounded away from zero
+        (1, "C", 1, "1.00", "5.00"), (367, "D", 2, "1.00", "6.00"), (1, None, 1, "1.00", "1.00"), (367, None, -1, "1.00", "-1.00"),
+        (1200, "A", 1, "1.00", "1.00"),  # no year before it has sales
+    ]
+    got = revenue_change_drivers(*sold(spark, rows), build_calendar(spark, START, START + dt.timedelta(days=1300)))
+    want = [
+        ("A", "10.00", "20.00", "3.33", "6.67", "0"), ("B", "0.04", "0.01", "-0.04", "0.01", "0"), ("C", "5.00", "0", "0", "0", "-5.00"),
+        ("D", "0", "6.00", "0", "0", "6.00"), (None, "1.00", "-1.00", "0", "0", "-2.00"),
+    ]
+    assert_same_rows(got, [(item, 2025, *map(Decimal, rest)) for item, *rest in want])
+
+
+def test_effects_add_up_on_stored_sales(spark, sf0001):
+    got = reports.revenue_change_drivers(spark, sf0001)
+    assert got.where("volume_effect + price_effect + range_effect != amount - previous_amount").isEmpty()
+    assert not got.where("volume_effect != 0").isEmpty()

@@ -1,6 +1,6 @@
-"""How sales move over time: the effect of price changes, and a forecast per store.
+"""How sales move over time: price changes, unusual days, yearly changes, and a forecast per store.
 
-Both work on daily totals, a small fraction of the lines: one row per item or store and day. Spans of
+Most work on daily totals, a small fraction of the lines: one row per item or store and day. Spans of
 days are range frames over those rows, so no day is ever joined to the days around it.
 """
 
@@ -120,3 +120,72 @@ def forecast_store_sales(
     return forecast.join(actual, same, "left").select(
         "location_id", "date_id", F.coalesce("amount", F.lit(0)).cast("decimal(28,2)").alias("actual_amount"), "predicted_amount"
     )
+
+
+def unusual_store_days(orders: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Store days whose revenue is below or above that of the same weekday in all 52 weeks before.
+
+    A store's days are the calendar's from its first to its last sale; one without sales counts as 0, so
+    closures and missing extracts show as lows. The first year of a store is only compared with.
+    """
+    totals = join_order_sales(orders, lines, calendar).groupBy("location_id", "date_id").agg(F.sum("amount").alias("amount"))
+    daily = checkpoint_reliably(totals.withColumn("day", F.unix_date(F.col("date_id").cast("date"))))
+    known = calendar.select(F.unix_date(parse_day_key("date_id")).alias("day")).distinct()
+    every = daily.groupBy("location_id").agg(F.min("day"), F.max("day")).toDF("location_id", "first", "last").select(
+        "location_id", F.explode(F.sequence("first", "last")).alias("day")
+    ).join(known, "day", "left_semi")
+    # Adding zeros instead of joining keeps sales without a store together.
+    filled = every.withColumn("amount", F.lit(0).cast("decimal(28,2)")).unionByName(daily.select("location_id", "day", "amount"))
+    filled = filled.groupBy("location_id", "day").agg(F.sum("amount").cast("decimal(28,2)").alias("amount"))
+
+    same_weekday = Window.partitionBy("location_id", F.pmod("day", F.lit(7))).orderBy("day").rangeBetween(-YEAR_DAYS, -1)
+    first = F.min("day").over(Window.partitionBy("location_id"))
+    compared = filled.select(
+        "*", first.alias("first"),
+        F.min("amount").over(same_weekday).alias("lowest_before"), F.max("amount").over(same_weekday).alias("highest_before"),
+    ).where(F.col("day") >= F.col("first") + YEAR_DAYS)
+    kind = F.when(F.col("amount") < F.col("lowest_before"), "low").when(F.col("amount") > F.col("highest_before"), "high")
+    return compared.withColumn("kind", kind).where("kind IS NOT NULL").select(
+        "location_id", F.date_from_unix_date("day").cast("string").alias("date_id"), "kind", "amount", "lowest_before", "highest_before"
+    )
+
+
+def revenue_change_drivers(orders: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each item's change of revenue from year to year, split into volume, price and range.
+
+    For an item that sold units in both years, ``volume_effect`` is what the change in units would have
+    made at the old revenue per unit, to the cent, and ``price_effect`` is the rest. For all others the
+    whole change is ``range_effect``. The three add up to the change. Only years that follow a year with
+    sales are reported; sales without an item count as one item.
+    """
+    yearly = checkpoint_reliably(
+        join_sales(orders, lines, calendar).groupBy("item_id", "the_year").agg(F.sum("quantity").alias("units"), F.sum("amount").alias("amount"))
+    )
+    years = {row.the_year for row in yearly.select("the_year").distinct().collect()}
+    # Each year's figures serve twice: as that year's, and as those before the next year.
+    sides = F.explode(F.array(*[
+        F.struct((F.col("the_year") + ahead).alias("the_year"), F.lit(ahead == 1).alias("before")) for ahead in (0, 1)
+    ])).alias("side")
+    both = yearly.select("item_id", "units", "amount", sides).where(F.col("side.the_year").isin([y for y in years if y - 1 in years]))
+
+    def side(value: str, before: bool, kind: str):
+        return F.coalesce(F.sum(F.when(F.col("side.before") == before, F.col(value))), F.lit(0)).cast(kind)
+
+    changes = both.groupBy("item_id", F.col("side.the_year").alias("the_year")).agg(
+        side("amount", True, "decimal(28,2)").alias("previous_amount"), side("amount", False, "decimal(28,2)").alias("amount"),
+        side("units", True, "decimal(12,0)").alias("old_units"), side("units", False, "decimal(12,0)").alias("new_units"),
+    )
+    change = (F.col("amount") - F.col("previous_amount")).cast("decimal(38,2)")
+    stays = (F.col("old_units") > 0) & (F.col("new_units") > 0)
+    # Half cents are rounded away from zero on whole numbers: a decimal quotient would be cut first.
+    product = (F.col("previous_amount") * 100).cast("decimal(24,0)") * (F.col("new_units") - F.col("old_units"))
+    divisor = 2 * F.col("old_units")
+    raised = F.abs(product) * 2 + F.col("old_units")
+    cents = F.signum(product).cast("decimal(1,0)") * ((raised - raised % divisor) / divisor).cast("decimal(30,0)")
+    nothing = F.lit(0).cast("decimal(38,2)")
+    volume = F.when(stays, (cents * F.lit("0.01").cast("decimal(3,2)")).cast("decimal(38,2)")).otherwise(nothing)
+    return changes.withColumn("volume_effect", volume).select(
+        "item_id", "the_year", "previous_amount", "amount", "volume_effect",
+        F.when(stays, change - F.col("volume_effect")).otherwise(nothing).cast("decimal(38,2)").alias("price_effect"),
+        F.when(stays, nothing).otherwise(change).alias("range_effect"),
+    )

@@ -383,3 +383,15 @@ def forecast_store_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each store's revenue on the last 28 days, forecast from what it sold before."""
     t = _tables(spark, base_dir)
     return trends.forecast_store_sales(t.orders, t.lines, t.calendar)
+
+
+def unusual_store_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store days with the lowest or highest revenue for their weekday in a year."""
+    t = _tables(spark, base_dir)
+    return trends.unusual_store_days(t.orders, t.lines, t.calendar)
+
+
+def revenue_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each item's yearly change of revenue by volume, price and range."""
+    t = _tables(spark, base_dir)
+    return trends.revenue_change_drivers(t.orders, t.lines, t.calendar)
