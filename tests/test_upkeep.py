@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import Counter
 from decimal import Decimal
 
@@ -134,3 +135,29 @@ def test_lines_are_restored_from_text(spark, sf0001, tmp_out):
     assert [r.line for r in spark.read.parquet(f"{tmp_out}/damaged").collect()] == ["O1,2,A,2,1.00"]
     with pytest.raises(Exception, match="damaged row"):
         upkeep.restore_lines(spark, archive, f"{tmp_out}/strict")
+
+
+def test_returns_are_explained_by_sales_up_to_their_day(spark):
+    # Made-up sales and returns of few items at few stores, some lines sent twice.
+    rng = random.Random(9)
+    orders, lines = [], []
+    for i in range(700):
+        orders.append((f"O{i}", rng.choice(["S1", "S2", None]), f"2024-01-{rng.randint(1, 28)}"))
+        item, quantity = rng.choice(["A", "B", None]), rng.choice([-3, -2, -1, 0, None, 1, 2])
+        lines += [(f"O{i}", 1, item, quantity, ONE, ONE)] * rng.randint(1, 2)
+    days = {}
+    for (_, store, day), (_, _, item, quantity, *_) in zip(orders, dict.fromkeys(lines)):
+        if item:
+            sold = days.setdefault((store, item), {}).setdefault(int(day[8:]), [0, 0])
+            sold[(quantity or 0) < 0] += abs(quantity or 0)
+    want = []
+    for (store, item), by_day in days.items():
+        stock = 0
+        for day, (sold, returned) in sorted(by_day.items()):
+            stock += sold
+            if returned > stock:
+                want.append((store, item, f"2024-01-{day:02}", returned, returned - stock))
+            stock = max(stock - returned, 0)
+    got = completion.returns_without_sale(spark.createDataFrame(orders, SALES_ORDER_SCHEMA), spark.createDataFrame(lines, SALES_LINE_SCHEMA))
+    assert_same_rows(got, want)
+    assert len(want) > 20

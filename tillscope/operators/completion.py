@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import normalize_day
@@ -74,3 +74,27 @@ def judge_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.replace(F.substring("place.date_id", 1, 7), F.lit("-"), F.lit("")).cast("int").alias("year_month"),
         "outcome",
     )
+
+
+def returns_without_sale(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Returned units per store, item and day that no sale there can explain.
+
+    Only published lines with an item count (see :func:`judge_lines`). A sold unit explains one return of
+    its item at its store, on its day or later.
+
+    Up to any day, the returns left unexplained are the most by which returns ever ran ahead of sales. So
+    two running figures per item and store answer every day, and no return is matched with a sale.
+    """
+    published = judge_lines(orders, lines).where((F.col("outcome") == PUBLISHED) & F.col("item_id").isNotNull())
+    quantity = F.col("quantity").cast("long")
+    daily = published.groupBy("location_id", "item_id", "date_id").agg(
+        F.sum(F.greatest(-quantity, F.lit(0))).alias("returned_units"), F.sum(-quantity).alias("net")
+    )
+    by_day = Window.partitionBy("location_id", "item_id").orderBy("date_id")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ahead = daily.withColumn("ahead", F.sum("net").over(so_far))
+    unexplained = ahead.withColumn("most", F.greatest(F.max("ahead").over(so_far), F.lit(0)))
+    new = F.col("most") - F.coalesce(F.lag("most").over(by_day), F.lit(0))
+    return unexplained.withColumn("unexplained_units", new).where("unexplained_units > 0").select(
+        "location_id", "item_id", "date_id", "returned_units", "unexplained_units"
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import baskets, joins, quality, ranking, reports, sets, trends
+from tillscope.operators import baskets, completion, joins, quality, ranking, reports, sets, trends
 from tillscope.operators.filters import filter_sales as _filter_sales
 from tillscope.sources.tables import SalesTables, read_sales_tables
 
@@ -370,6 +370,12 @@ def store_basket_mix(spark: SparkSession, base_dir: str, min_support: float = 0.
     return baskets.store_basket_mix(t.orders, t.lines, t.calendar, min_support)
 
 
+def returns_without_sale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Returned units that no sale of the item at the same store can explain."""
+    t = _tables(spark, base_dir)
+    return completion.returns_without_sale(t.orders, t.lines)
+
+
 # --- trends -----------------------------------------------------------------------------------
 
 
