@@ -12,7 +12,12 @@ import pyarrow.parquet as pq
 import pytest
 from support import data_root
 
-from tillscope.sources.landed import MissingHeaderFieldError, ingest_line_rows, ingest_order_rows
+from tillscope.sources.landed import (
+    MissingHeaderFieldError,
+    audit_batches,
+    ingest_line_rows,
+    ingest_order_rows,
+)
 
 # Made-up till files for the test, with the kinds of damage seen in landing folders.
 ORDER_FILE = [
@@ -158,3 +163,18 @@ def test_an_amount_that_does_not_fit_is_quarantined_alone(spark, digits):
     fits = digits == 16
     assert accepted.count() == (6 if fits else 2) and rejected.count() == (0 if fits else 4)
     assert accepted.where("price IS NULL OR amount IS NULL").isEmpty()
+
+
+def test_every_batch_is_accounted_for(spark):
+    df = landed(spark, {
+        "landing/orders-b1.csv": ORDER_FILE, "landing/lines-b1.json": LINE_JSON, "landing/lines-b2.csv": LINE_CSV,
+        "landing/orders-b3.csv": ["orderNumber,locationId", "SO1,ST1", "", "SO2,ST1"],  # no day in its header
+        "landing/lines-b3.csv": [LINE_CSV[0], "1,1,1,A,1,SO1", "1,1,1,A,1,"], "landing/orders-b4.csv": [ORDER_FILE[0]],
+    })
+    got = {r.batch: tuple(r)[1:] for r in audit_batches(df).collect()}
+    assert got == {
+        "b1": (4, 2, 2, 3, Decimal("-1.49"), 2, 0),
+        "b2": (0, 0, 2, 2, Decimal("17.40"), 0, 2),
+        "b3": (0, 2, 2, 0, Decimal("2.00"), 0, 2),
+        "b4": (0, 0, 0, 0, Decimal("0.00"), 0, 0),
+    }

@@ -20,7 +20,7 @@ from tillscope.sources.files import (
     select_scan,
     write_table,
 )
-from tillscope.sources.landed import ingest_line_rows, ingest_order_rows
+from tillscope.sources.landed import audit_batches, ingest_line_rows, ingest_order_rows
 from tillscope.sources.tables import (
     SALES_LINE_SCHEMA,
     read_parquet_table,
@@ -235,6 +235,11 @@ def ingest_line_files(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def audit_landed_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted, rejected and unmatched orders and lines of every landed batch."""
+    return audit_batches(read_parquet_table(spark, base_dir, "landed_rows"))
+
+
 # --- object store, pushdown, SQL --------------------------------------------------------------
 
 

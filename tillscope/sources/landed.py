@@ -15,6 +15,8 @@ their raw text, never silently dropped.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,6 +96,14 @@ def _csv_headers(lines: DataFrame, fields: list[str]) -> DataFrame:
     )
 
 
+def _with_positions(data: DataFrame, headers: DataFrame, fields: list[str]) -> DataFrame:
+    """Data lines with the place of each field, and whether the file's header names them all."""
+    places = [F.col(f"_pos_{f}") for f in fields]
+    named = F.least(*[F.coalesce(place, F.lit(0)) for place in places]) > 0
+    joined = data.join(headers, "file_path", "left").withColumn("_named", named)
+    return joined.withColumns({f"_pos_{f}": F.nullif(place, F.lit(0)) for f, place in zip(fields, places)})
+
+
 def _check_headers(headers: DataFrame, fields: list[str]) -> None:
     missing = headers.where(
         F.greatest(*[(F.col(f"_pos_{f}") == 0).cast("int") for f in fields]) == 1
@@ -124,7 +134,8 @@ def ingest_order_rows(rows: DataFrame, check_headers: bool = True) -> tuple[Data
 
     Accepted: data lines with exactly three fields, values as written (no trimming, no date
     check; an empty field is NULL). Blank lines are skipped; every other line is quarantined.
-    Raises :class:`MissingHeaderFieldError` if a file's header lacks a required name.
+    Raises :class:`MissingHeaderFieldError` if a file's header lacks a required name; without
+    ``check_headers``, all lines of such a file are quarantined.
     """
     lines = _landed_lines(rows, "/orders-")
     headers = _csv_headers(lines, ORDER_FIELDS)
@@ -133,9 +144,9 @@ def ingest_order_rows(rows: DataFrame, check_headers: bool = True) -> tuple[Data
     data = (
         lines.where((F.col("line_no") > 1) & _filled(F.col("line")))
         .withColumn("_f", csv_fields(F.col("line")))
-        .join(headers, "file_path")
     )
-    ok = F.size("_f") == 3
+    data = _with_positions(data, headers, ORDER_FIELDS)
+    ok = F.col("_named") & (F.size("_f") == 3)
     accepted = data.where(ok).select(
         "file_path",
         "line_no",
@@ -205,12 +216,54 @@ def ingest_line_rows(rows: DataFrame, check_headers: bool = True) -> tuple[DataF
     data = (
         csv.where((F.col("line_no") > 1) & nonblank)
         .withColumn("_f", csv_fields(F.col("line")))
-        .join(headers, "file_path")
     )
+    data = _with_positions(data, headers, LINE_FIELDS)
     pick = {f: F.try_element_at("_f", F.col(f"_pos_{f}")) for f in LINE_FIELDS}
     csv_valid, csv_values = _typed_line(*[pick[f] for f in LINE_FIELDS])
-    csv_ok = (F.size("_f") == 6) & csv_valid
+    csv_ok = F.col("_named") & (F.size("_f") == 6) & csv_valid
     csv_accepted = data.where(csv_ok).select("file_path", "line_no", *csv_values)
     csv_rejected = _quarantine(data.where(~csv_ok))
 
     return js_accepted.unionByName(csv_accepted), js_rejected.unionByName(csv_rejected)
+
+
+def audit_batches(rows: DataFrame) -> DataFrame:
+    """What became of every landed batch: lines accepted and rejected, and halves without the other.
+
+    A batch is an orders file and a lines file of the same name. Orders and lines are matched by their
+    order number as written, within the batch; those without a number match nothing.
+    """
+    def batch(marker: str) -> Column:
+        return F.regexp_extract("file_path", f"{marker}([^.]*)", 1).alias("batch")
+
+    measures = ["orders_accepted", "orders_quarantined", "lines_accepted", "lines_quarantined"]
+    orders, bad_orders = ingest_order_rows(rows, check_headers=False)
+    lines, bad_lines = ingest_line_rows(rows, check_headers=False)
+    none = F.lit(None)
+
+    def counted(df: DataFrame, marker: str, measure: str | None, order: Column = none, amount: Column = none) -> DataFrame:
+        return df.select(
+            batch(marker), order.cast("string").alias("order_number"), amount.cast(MONEY).alias("amount"),
+            *[F.lit(int(m == measure)).alias(m) for m in measures],
+        )
+
+    number = F.col("order_number")
+    every = [
+        counted(orders, "/orders-", "orders_accepted", number), counted(bad_orders, "/orders-", "orders_quarantined"),
+        counted(lines, "/lines-", "lines_accepted", number, F.col("amount")), counted(bad_lines, "/lines-", "lines_quarantined"),
+        # Header lines count nothing, but a file without any other still has its row.
+        *[counted(rows.where((F.col("line_no") == 1) & F.col("file_path").contains(m)), m, None) for m in ("/orders-", "/lines-")],
+    ]
+    per_order = reduce(DataFrame.unionByName, every).groupBy("batch", "order_number").agg(
+        F.sum("amount").alias("amount"), *[F.sum(m).alias(m) for m in measures]
+    )
+
+    def alone(measure: str, other: str) -> Column:
+        return F.sum(F.when(F.col("order_number").isNull() | (F.col(other) == 0), F.col(measure)).otherwise(0))
+
+    return per_order.groupBy("batch").agg(
+        *[F.sum(m).alias(m) for m in measures],
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("accepted_amount"),
+        alone("orders_accepted", "lines_accepted").alias("orders_without_lines"),
+        alone("lines_accepted", "orders_accepted").alias("lines_without_order"),
+    )
