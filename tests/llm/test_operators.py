@@ -170,6 +170,16 @@ def test_texts_in_all_scripts_are_counted_by_the_transducer(tokenizer, monkeypat
     assert token_counts.count_whole(texts, tokenizer).tolist() == want
 
 
+def test_counts_stay_the_same_when_the_transducer_starts_afresh(tokenizer, monkeypatch):
+    library = token_files.load_tokenizer(tokenizer)[0]
+    rng = np.random.default_rng(6)
+    texts = ["".join(map(chr, rng.integers(97, 123, 9))) for _ in range(600)]
+    monkeypatch.setattr(token_counts, "MOST_STATES", 500)
+    counted = [n for i in range(0, 600, 50) for n in token_counts.count_whole(texts[i : i + 50], tokenizer).tolist()]
+    assert counted == [len(library.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert len(token_counts.transducer(tokenizer).states) < 1500
+
+
 def test_any_token_is_read_alone():
     ids = np.random.default_rng(3).choice([1, 200, 300, 70_000, 20_000_000], 3000).astype(np.uint32)
     levels = token_files.pack_levels(ids)

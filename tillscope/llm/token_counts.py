@@ -26,6 +26,8 @@ from tillscope.llm.token_files import SPECIAL, load_tokenizer, words_of
 
 START = 0
 _FINAL = 256
+#: States kept before the transducer starts afresh: about 80 MB. Ordinary text needs fewer.
+MOST_STATES = 1 << 17
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -55,6 +57,10 @@ class Transducer:
             self.ranks.setdefault((left, right), rank)
             self.tokens.add(left + right)
         self.beginnings = {t[:i] for t in self.tokens for i in range(1, len(t))}
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all states and transitions; they are compiled again when words need them."""
         self.apart: dict[tuple, bool] = {}
         # A state lists the places of its tail from the last back: the token that ends there and
         # the tokens from there on. The first place of a word has no token.
@@ -96,6 +102,8 @@ class Transducer:
 
     def count(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Tokens of every word; all words advance together by one byte a step."""
+        if len(self.states) > MOST_STATES:
+            self.forget()
         lengths = np.diff(offsets)
         order = np.argsort(-lengths, kind="stable")
         starts, lengths = offsets[:-1][order], lengths[order]
@@ -118,7 +126,7 @@ class Transducer:
 
 @lru_cache(maxsize=2)
 def transducer(content: str) -> Transducer:
-    """The compiled tokenizer, one per Python process; it grows with the texts it reads."""
+    """The compiled tokenizer, one per Python process; it grows with the texts it reads, up to a bound."""
     return Transducer(content)
 
 
