@@ -26,8 +26,8 @@ from tillscope.llm.token_files import SPECIAL, load_tokenizer, words_of
 
 START = 0
 _FINAL = 256
-#: States kept before the transducer starts afresh: about 80 MB. Ordinary text needs fewer.
-MOST_STATES = 1 << 17
+#: States kept before the transducer starts afresh: about 160 MB. Fewer cost time for compiling again.
+MOST_STATES = 1 << 18
 
 
 def byte_alphabet() -> dict[str, int]:
