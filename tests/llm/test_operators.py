@@ -260,10 +260,31 @@ def test_pipeline_stages_keep_the_columns(spark, docs):
     assert corpus_pipeline.tokenize(spark, docs, "").count() > 0
 
 
+@pytest.mark.parametrize("from_files", [True, False])
 @pytest.mark.parametrize("stage", [corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies])
-def test_one_row_of_each_text_stays_whatever_its_id(spark, stage):
+def test_one_row_of_each_text_stays_whatever_its_id(spark, stage, from_files, tmp_path):
     a, b, c, d, e = (" ".join(f"{name}{i}" for i in range(12)) for name in "abcde")
     rows = [(2, a), (1, a), (2, b), (3, c), (3, c), (None, d), (None, d), (None, e), (None, b)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    got = [tuple(r) for r in stage(spark, docs, "").collect()]
-    assert sorted(got, key=lambda r: r[1]) == [(1, a), (2, b), (3, c), (None, d), (None, e)]
+    docs = spark.createDataFrame([(*r, 7, "x") for r in rows], "doc_id long, text string, _row int, `a.b` string").repartition(3)
+    if from_files:
+        docs.write.parquet(f"{tmp_path}/docs")
+        docs = spark.read.parquet(f"{tmp_path}/docs")
+    found = stage(spark, docs, "")
+    assert found.columns == docs.columns
+    got = [tuple(r) for r in found.collect()]
+    assert {r[2:] for r in got} == {(7, "x")}
+    assert sorted((r[:2] for r in got), key=lambda r: r[1]) == [(1, a), (2, b), (3, c), (None, d), (None, e)]
+
+
+def test_mixed_corpus_meets_targets_with_null_and_repeated_ids(spark, tmp_path):
+    rows = [(None if i % 3 else i % 5, "word " * (i % 17 + 1), "ab"[i % 4 == 0], i) for i in range(400)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, `a.b` int").repartition(3).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    targets = {r.source: r.target for r in source_mixing.mix_sources(docs, source_mixing.cycling_weights(docs)).collect()}
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert mixed.columns == docs.columns
+    taken = defaultdict(int)
+    for r in mixed.collect():
+        taken[r.source] += len(r.text.split())
+    for source, target in targets.items():
+        assert abs(taken[source] - target) <= 17

@@ -111,7 +111,7 @@ def balance(cells: DataFrame, targets: DataFrame, cap: float) -> DataFrame:
 
 def mix_sources(
     docs: DataFrame, weights: DataFrame, share: float = 1.5, cap: int = 2, doc_id: str = "doc_id",
-    text: str = "text", source: str = "source",
+    text: str = "text", source: str = "source", ties: str | None = None,
 ) -> DataFrame:
     """How many copies of each document make up a mix with the given source weights.
 
@@ -121,8 +121,8 @@ def mix_sources(
     ``target``, ``rate``, ``copies`` (0 to ``cap``) and ``taken`` (words, repeats counted).
 
     Documents are rounded in order of size with the fractions carried over, so a source misses
-    its target by about half its longest document at most. Ties are ordered by a hash of the id,
-    which makes reruns agree. Texts without words are taken by the rate of size zero: once
+    its target by about half its longest document at most. Ties are ordered by a hash of the
+    column ``ties`` (the id if none is named) and then by the id, which makes reruns agree. Texts without words are taken by the rate of size zero: once
     (never from a source without words). An empty table gives an empty result.
     """
     sized = checkpoint_reliably(
@@ -131,6 +131,7 @@ def mix_sources(
             F.col(source).alias("source"),
             source_key(F.col(source)).alias("key"),
             word_count(F.col(text)).alias("size"),
+            F.xxhash64(ties or doc_id).alias("tie"),
         )
     )
     cells = checkpoint_reliably(sized.groupBy("key", "size").agg(F.count(F.lit(1)).alias("n_docs")))
@@ -152,7 +153,7 @@ def mix_sources(
         (F.coalesce(F.sum(F.col("n_docs") * fraction).over(earlier), F.lit(0.0)) + 0.5).alias("carried"),
     )
     placed = positions_within(
-        sized.select("doc_id", "source", "size", cell), "cell", [F.xxhash64("doc_id"), F.col("doc_id")], "place"
+        sized.select("doc_id", "source", "size", "tie", cell), "cell", [F.col("tie"), F.col("doc_id")], "place"
     )
     passed = F.floor(F.col("carried") + F.col("place") * F.col("fraction"))
     before = F.floor(F.col("carried") + (F.col("place") - 1) * F.col("fraction"))
