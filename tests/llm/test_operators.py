@@ -6,7 +6,8 @@ import base64
 import hashlib
 import os
 import re
-from collections import defaultdict
+import tracemalloc
+from collections import Counter, defaultdict
 
 import numpy as np
 import plain
@@ -128,6 +129,20 @@ def test_rebalancing_moves_few_slots():
     assert moved < 0.15 * len(sizes) and set(after.values()) == set(range(11))
 
 
+def test_every_slot_has_a_shard_in_each_stored_version(spark, docs, tmp_path):
+    path = f"{tmp_path}/slots"
+    before = {r.doc_id: r for r in sharding.shard_documents(docs, 4, map_path=path).collect()}
+    after = {r.doc_id: r for r in sharding.shard_documents(docs, 5, map_path=path, previous_version=1).collect()}
+    maps = [dict(tuple(r) for r in sharding.load_slot_map(spark, path, version).collect()) for version in (1, 2)]
+    for slots, n_shards in zip(maps, (4, 5)):
+        assert sorted(slots) == list(range(sharding.SLOTS))
+        assert min(Counter(slots.values()).values()) > 0 and max(slots.values()) == n_shards - 1
+    assert max(Counter(maps[0].values()).values()) < sharding.SLOTS / 3
+    for doc_id, row in after.items():
+        assert row.shard == maps[1][row.virtual_slot] and before[doc_id].shard == maps[0][row.virtual_slot]
+    assert sum(maps[0][slot] != maps[1][slot] for slot in maps[0]) <= len(before)
+
+
 def test_byte_pairs_equal_the_library_and_round_trip(docs, rows):
     import tiktoken
 
@@ -228,6 +243,19 @@ def test_words_of_a_found_number_leave_the_labelled_run():
         assert [(kind, text[a:b]) for a, kind, b in spans] == [(phone, rest)]
 
 
+def test_memory_grows_with_a_text_full_of_numbers_not_with_its_square():
+    # Made-up numbers: one run of 20,000 and as many that stand alone.
+    sequences = [["call", "555-0100"]] * 20_000 + [["12"] * 20_000] + [[]]
+    model = personal_data.train()
+    tracemalloc.start()
+    labels = model.label(sequences)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(found) for found in labels] == [len(words) for words in sequences]
+    assert (labels[0] == model.label(sequences[:1])[0]).all()
+    assert peak < 50e6
+
+
 def test_field_labels_held_out_examples():
     examples = personal_data.EXAMPLES
     wrong = total = 0

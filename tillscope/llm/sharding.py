@@ -27,14 +27,15 @@ def balance_slots(
 
     Without a ``current`` map the largest slots are placed first, each in the emptiest shard.
     With one, slots stay where they are except those of removed shards and, from shards more than
-    ``slack`` above the mean, the largest slots that fit into the emptiest shard.
+    ``slack`` above the mean, the largest slots that fit into the emptiest shard. Slots without
+    records are dealt out in turn, so that later records find a shard too.
     """
     goal = sum(slot_bytes.values()) / n_shards
     shard_of = {s: k for s, k in (current or {}).items() if k < n_shards and s in slot_bytes}
     filled = [0] * n_shards
     for slot, shard in shard_of.items():
         filled[shard] += slot_bytes[slot]
-    by_size = sorted(slot_bytes, key=lambda s: (-slot_bytes[s], s))
+    by_size = sorted((s for s in slot_bytes if slot_bytes[s]), key=lambda s: (-slot_bytes[s], s))
     for slot in by_size:
         shard = shard_of.get(slot)
         if shard is not None and filled[shard] > goal * (1 + slack) and filled[shard] - slot_bytes[slot] >= goal * (1 - slack):
@@ -47,7 +48,8 @@ def balance_slots(
             size, shard = heapq.heappop(heap)
             shard_of[slot] = shard
             heapq.heappush(heap, (size + slot_bytes[slot], shard))
-    return shard_of
+    empty = sorted(s for s in slot_bytes if s not in shard_of)
+    return shard_of | {slot: turn % n_shards for turn, slot in enumerate(empty)}
 
 
 def save_slot_map(spark: SparkSession, path: str, shard_of: Mapping[int, int], version: int) -> DataFrame:
@@ -70,7 +72,7 @@ def shard_documents(
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus a fixed overhead), ``text_crc32``
     (0 for a null or empty text), ``virtual_slot``, ``shard`` and ``slot``, the record's place in
-    its shard, gapless from 0 in order of id. The slot map is written to ``map_path`` (by default
+    its shard, gapless from 0 in order of id. The map of all slots is written to ``map_path`` (by default
     a new folder in the shared work folder); with ``previous_version`` that version is edited
     instead of starting anew. A single record larger than a shard's share cannot be split.
     """
@@ -90,7 +92,7 @@ def shard_documents(
     current = None
     if previous_version is not None:
         current = dict(tuple(r) for r in load_slot_map(spark, path, previous_version).collect())
-    shard_of = balance_slots({r["virtual_slot"]: r["bytes"] for r in sums}, n_shards, current)
+    shard_of = balance_slots(dict.fromkeys(range(SLOTS), 0) | {r["virtual_slot"]: r["bytes"] for r in sums}, n_shards, current)
     slot_map = save_slot_map(spark, path, shard_of, (previous_version or 0) + 1)
 
     sharded = rows.join(F.broadcast(slot_map), "virtual_slot")  # as many rows as slots
