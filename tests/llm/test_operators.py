@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import plain
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tillscope.llm import (
@@ -72,6 +73,21 @@ def test_exact_copies(docs, rows):
     assert len(got) == len(rows)
 
 
+def test_texts_that_share_a_key_are_told_apart(docs, rows, monkeypatch):
+    monkeypatch.setattr(exact_copies, "text_key", lambda text: F.length(text).cast("long") % 3)
+    got = exact_copies.mark_copies(docs).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in got} == plain.copies([r[:2] for r in rows])
+
+
+def test_overfull_buckets_split_and_hold_the_whole_index(spark):
+    texts = spark.range(500).select("id", F.concat(F.lit("text "), F.col("id") % 300).alias("one_spaced"))
+    texts = exact_copies.in_buckets(texts.withColumn("text_key", F.xxhash64("one_spaced")), capacity=20)
+    index = exact_copies.index_texts(texts).collect()
+    sizes = Counter(r.bucket for r in index)
+    assert len(index) == 300 and len(sizes) >= 15 and max(sizes.values()) <= 20
+    assert sum(r.group_size for r in index) == 500
+
+
 def test_directory_splits_only_overfull_buckets():
     directory = exact_copies.build_directory({0: 5, 1: 5, 2: 1, 7: 9}, bits=3, capacity=6)
     assert directory == [0, 1, 2, 2, 4, 4, 4, 4] or directory == [0, 1, 2, 2, 4, 4, 6, 7]
