@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
 import pyarrow as pa
@@ -201,6 +202,27 @@ def test_late_lines_leave_the_totals_but_not_the_audit(spark, tmp_out):
     assert got == {m: (*t, 0, Decimal("0.00")) for m, t in totals.items() if m}
 
 
+def test_dedup_handles_many_messages_in_few_calls(spark, tmp_out):
+    n, rng = 3000, random.Random(5)
+    sent = sorted((rng.randrange(0, 4 * 1440), m) for m in range(n) for _ in range(rng.choice((1, 1, 2, 4))))
+    sent = sorted(set(sent))
+    land = Landing(f"{tmp_out}/in", feeds.LINE_FEED_SCHEMA)
+    for k in range(0, len(sent), 2000):
+        land.land([line(m, f"O{m}", "A", "1.00", at(0), at(t)) for t, m in sent[k : k + 2000]])
+    query = feeds.append_to_files(feeds.dedup_messages(stream(spark, land.path), buckets=16), f"{tmp_out}/out", f"{tmp_out}/ck")
+    run(query)
+    last, want = {}, []
+    for t, m in sent:
+        if m not in last or t - last[m] > 1440:
+            want.append((m, at(t)))
+        last[m] = t
+    got = spark.read.parquet(f"{tmp_out}/out").collect()
+    assert sorted((r.msg_id, r.received_at.replace(tzinfo=dt.timezone.utc)) for r in got) == sorted(want)
+    assert all(r.order_number == f"O{r.msg_id}" for r in got)
+    updated = [p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["stateOperators"]]
+    assert 0 < max(updated) <= 16
+
+
 def test_dedup_state_is_released_after_a_day_of_received_at(spark, tmp_out):
     land = Landing(f"{tmp_out}/in", feeds.LINE_FEED_SCHEMA)
     for day in range(5):

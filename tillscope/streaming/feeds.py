@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from functools import reduce
 
+import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -324,10 +325,11 @@ def join_orders_to_lines(
 
 # --- re-delivery removal -----------------------------------------------------------------------
 
-_DEDUP_STATE = T.StructType([T.StructField("last_received_us", T.LongType())])
+# Two arrays of 64-bit numbers: message ids, and when each was last received in microseconds.
+_DEDUP_STATE = T.StructType([T.StructField("msg_ids", T.BinaryType()), T.StructField("last_received_us", T.BinaryType())])
 
 
-def _dedup_group(window_us: int):
+def _dedup_bucket(window_us: int):
     def keep_first_arrivals(
         key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
@@ -335,34 +337,55 @@ def _dedup_group(window_us: int):
             state.remove()
             return
         pdf = pd.concat(list(batches), ignore_index=True)
-        received = pdf["received_at"].astype("int64") // 1000
-        pdf = pdf.assign(_r=received.to_numpy()).sort_values("_r", kind="stable")
-        last = state.get[0] if state.exists else None
-        keep = []
-        for r in pdf["_r"].tolist():
-            keep.append(last is None or abs(r - last) > window_us)
-            last = r if last is None else max(r, last)
-        state.update((int(last),))
-        # The watermark runs one window behind, so it gets here when the window has passed.
-        state.setTimeoutTimestamp(int(last) // 1000 + 1)
-        out = pdf.loc[keep].drop(columns=["_r"])
+        # Messages without an id have a bucket of their own, where they count as one message.
+        ids = pdf["msg_id"].fillna(0).to_numpy("int64")
+        received = pdf["received_at"].astype("int64").to_numpy() // 1000
+        known_ids, known = (np.frombuffer(bytes(v), "int64") for v in (state.get if state.exists else (b"", b"")))
+
+        # Every message's last delivery so far, then its new ones by time.
+        all_ids, times = np.concatenate([known_ids, ids]), np.concatenate([known, received])
+        is_new = np.arange(len(all_ids)) >= len(known_ids)
+        order = np.lexsort((times, is_new, all_ids))
+        all_ids, times, is_new = all_ids[order], times[order], is_new[order]
+        starts = np.flatnonzero(np.r_[True, all_ids[1:] != all_ids[:-1]])
+        first = np.zeros(len(order), bool)
+        first[starts] = True
+        # The delivery before is the last so far, or the stored one if that is later (read out of order).
+        stored = np.where(is_new[starts], np.iinfo("int64").min, times[starts])
+        before = np.maximum(np.r_[times[:1], times[:-1]], np.repeat(stored, np.diff(np.r_[starts, len(order)])))
+        keep = is_new & (first | (np.abs(times - before) > window_us))
+
+        latest = np.maximum.reduceat(times, starts)
+        # The watermark runs one window behind, so it has passed a delivery when the window has.
+        held = latest // 1000 >= state.getCurrentWatermarkMs()
+        if held.any():
+            state.update((all_ids[starts][held].tobytes(), latest[held].tobytes()))
+            state.setTimeoutTimestamp(int(latest[held].max()) // 1000 + 1)
+        elif state.exists:
+            state.remove()
+        out = pdf.drop(columns="_bucket").iloc[order[keep] - len(known_ids)]
         if len(out):
             yield out
 
     return keep_first_arrivals
 
 
-def dedup_messages(lines: DataFrame, window_hours: int = 24) -> DataFrame:
+def dedup_messages(lines: DataFrame, window_hours: int = 24, buckets: int = 256) -> DataFrame:
     """Drop a delivery when the same ``msg_id`` was delivered no more than ``window_hours`` before.
 
     Per message the state is its last delivery time. It is released once messages received more than
     ``window_hours`` later have been read, however fast or slowly the feed is read. Deliveries may be
     read out of order by up to the window; of those the one read first stays. Still older ones are left
     out, and the query's progress counts them as rows dropped by the watermark.
+
+    Messages are dealt by id to ``buckets`` groups, each handled at once, since a call per message costs
+    far more than its work. A bucket holds 16 bytes for every message of the window; raise ``buckets``
+    for feeds of hundreds of millions of messages a day. A stream keeps the number it started with.
     """
     clocked = lines.withWatermark("received_at", f"{window_hours} hours")
-    return clocked.groupBy("msg_id").applyInPandasWithState(
-        _dedup_group(window_hours * 3600 * 1_000_000),
+    bucket = F.when(F.col("msg_id").isNotNull(), F.pmod(F.hash("msg_id"), F.lit(buckets)))
+    return clocked.withColumn("_bucket", bucket).groupBy("_bucket").applyInPandasWithState(
+        _dedup_bucket(window_hours * 3600 * 1_000_000),
         lines.schema,
         _DEDUP_STATE,
         "append",
