@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.llm.textarrays import LongTable, gather, slices, text_bytes
+from tillscope.llm.textarrays import LongTable, gather, slices, text_bytes, tidy
 
 #: How the rank files split a text into words before merging. ``(?U)`` makes ``\s`` cover all
 #: Unicode white space.
@@ -119,7 +119,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: st
 
     words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0))
     return docs.select(F.col(doc_id).alias("doc_id"), words.alias("words")).mapInArrow(
-        encode, f"doc_id {id_type}, token_ids binary"
+        tidy(encode), f"doc_id {id_type}, token_ids binary"
     )
 
 
@@ -138,4 +138,4 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
             )
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in encoded.dtypes)
-    return encoded.mapInArrow(decode, f"{schema}, decoded binary")
+    return encoded.mapInArrow(tidy(decode), f"{schema}, decoded binary")

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.llm.textarrays import tidy
 from tillscope.session import work_path
 
 #: The directory never looks at more bits than this, so it has at most 65,536 entries. Once all
@@ -76,7 +77,7 @@ def combine_copies(texts: DataFrame) -> DataFrame:
             found = found.rename_columns({"id_min": "id", "count_all": "n"})
             yield from found.select(["bucket", "text_key", "one_spaced", "id", "n"]).to_batches()
 
-    return texts.select("bucket", "text_key", "one_spaced", "id").mapInArrow(combine, schema)
+    return texts.select("bucket", "text_key", "one_spaced", "id").mapInArrow(tidy(combine), schema)
 
 
 def index_texts(texts: DataFrame) -> DataFrame:

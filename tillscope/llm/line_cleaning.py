@@ -20,6 +20,7 @@ from tillscope.llm.textarrays import (
     sums_by_text,
     text_bytes,
     text_column,
+    tidy,
     word_spans,
     word_windows,
 )
@@ -92,7 +93,7 @@ def clean_lines(
                     names=schema.names,
                 )
 
-    return docs.select(F.struct("*").alias("document")).mapInArrow(judge, schema)
+    return docs.select(F.struct("*").alias("document")).mapInArrow(tidy(judge), schema)
 
 
 def _measure(column: pa.Array) -> tuple[pa.Array, dict[str, np.ndarray], np.ndarray]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.llm.textarrays import hash_spans, mix, slices, text_bytes, word_spans, word_windows
+from tillscope.llm.textarrays import hash_spans, mix, slices, text_bytes, tidy, word_spans, word_windows
 from tillscope.session import checkpoint_reliably, work_path
 
 SHINGLE_WORDS = 5
@@ -161,7 +161,7 @@ def sign_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     words = F.regexp_replace(F.trim(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " ")), "^ | $", "")
     return docs.select(
         F.col(doc_id).alias("id"), F.md5(words).alias("content"), F.col(text).alias("text")
-    ).mapInArrow(sign, f"id {id_type}, content string, bands array<bigint>, sketch array<bigint>")
+    ).mapInArrow(tidy(sign), f"id {id_type}, content string, bands array<bigint>, sketch array<bigint>")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -181,7 +181,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
                     [batch.column("id")[start:stop], lists], names=["id", "elements"]
                 )
 
-    return docs.select("id", "text").mapInArrow(expand, f"id {id_type}, elements array<bigint>")
+    return docs.select("id", "text").mapInArrow(tidy(expand), f"id {id_type}, elements array<bigint>")
 
 
 def similarity(a: str, b: str) -> Column:

@@ -7,7 +7,8 @@ word. Batches are cut into slices of half a megabyte (never inside a text), whic
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,28 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers, _inverses
 
 
+def tidy(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """The function for ``mapInArrow``, which gives freed memory back when its task ends.
+
+    Python workers outlive their tasks, and their allocators keep what was freed. An executor has
+    more workers than tasks at a time, so the idle ones would hold as much as those at work.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return run
+
+
+def release_memory() -> None:
+    """Return freed memory of Arrow and of the C library to the operating system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (the finalizer of splitmix64)."""
     x = x ^ (x >> np.uint64(30))
