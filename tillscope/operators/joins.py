@@ -38,6 +38,17 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df.hint("merge")
 
 
+def deal_out(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` to as many tasks as ``spark.sql.shuffle.partitions`` says.
+
+    Adaptive execution merges parts of a shuffle by their compressed size. Sales rows compress so
+    well that a merged task would hold gigabytes of them; parts dealt out here, and those joined
+    with them, stay apart. An aggregate by the keys that follows needs no further shuffle and no
+    table of all keys of an input file in the task that reads it.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 LINE_COLUMNS = ["order_number", "row_num", "item_id", "quantity", "price", "amount"]
 CALENDAR_ATTRIBUTES = [
     "year_month",
@@ -161,7 +172,7 @@ def join_order_sales(orders: DataFrame, lines: DataFrame, calendar: DataFrame) -
     shuffling every line.
     """
     per_order = lines.groupBy("order_number").agg(F.sum("amount").alias("amount"))
-    dated_orders = join_order_calendar(orders, calendar).drop("day")
+    dated_orders = deal_out(join_order_calendar(orders, calendar).drop("day"), "order_number")
     return per_order.join(dated_orders.hint(SHUFFLE_BUILD), "order_number").select(
         *ORDER_SALES_COLUMNS
     )

@@ -82,13 +82,40 @@ def sales_cube(sales: DataFrame, dims: tuple[str, ...] = ("the_year", "location_
 
     Lines are first summed per (dims, order) so that the cube's row expansion runs over orders,
     not lines. ``level`` tells a rolled-up NULL from a stored NULL.
+
+    An order counts once in every group. Its few rows are put side by side, and for each level the
+    first of those that fall into one group is marked. So the cube only adds up marks, and no order
+    number is shuffled once per level.
     """
     per_order = sales.groupBy(*dims, "order_number").agg(revenue().alias("amount"))
-    return per_order.cube(*dims).agg(
+    rows = per_order.groupBy("order_number").agg(F.collect_list(F.struct(*dims, "amount")).alias("rows"))
+    each = rows.select("order_number", "rows", F.posexplode("rows").alias("place", "row"))
+    levels = range(1 << len(dims))
+
+    def is_first(level: int) -> Column:
+        kept = [d for i, d in enumerate(reversed(dims)) if not level >> i & 1]
+
+        def same_group(other: Column) -> Column:
+            same = F.lit(True)
+            for d in kept:
+                same = same & other[d].eqNullSafe(F.col("row")[d])
+            return same
+
+        earlier = F.slice("rows", 1, F.col("place"))
+        return (F.col("order_number").isNotNull() & ~F.exists(earlier, same_group)).cast("long")
+
+    marked = each.select(
+        *[F.col("row")[d].alias(d) for d in dims],
+        F.col("row")["amount"].alias("amount"),
+        *[is_first(level).alias(f"_first_{level}") for level in levels],
+    )
+    totals = marked.cube(*dims).agg(
         F.grouping_id().alias("level"),
-        F.count_distinct("order_number").alias("order_count"),
+        F.array(*[F.sum(f"_first_{level}") for level in levels]).alias("_orders"),
         F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
-    ).select(*dims, "level", "order_count", "total_amount")
+    )
+    count = F.get("_orders", F.col("level").cast("int")).alias("order_count")
+    return totals.select(*dims, "level", count, "total_amount")
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
