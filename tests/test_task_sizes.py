@@ -35,3 +35,10 @@ def test_cube_counts_orders_without_shuffling_them_per_level(spark):
         (None, "1", 2, 1): 10, (None, "2", 2, 1): 5, (None, None, 2, 1): 2,
         (None, None, 3, 2): 17,
     }
+
+
+def test_line_keys_are_dealt_out_before_they_are_counted(spark):
+    summary = quality.data_quality_summary(*tables(spark))
+    keys = [x for x in plan_text(summary).splitlines() if "hashpartitioning(order_number" in x and "row_num" in x]
+    assert keys and all("REPARTITION_BY_NUM" in x for x in keys)
+    assert {r["check"]: r.row_count for r in summary.collect()}["line_key_repeat"] == 1

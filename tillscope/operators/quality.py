@@ -199,19 +199,20 @@ def data_quality_summary(
     header_copy, bad_day, no_calendar_day, no_lines, orphan_line, line_key_repeat,
     amount_mismatch, zero_quantity, zero_price, null_item, return_line.
 
-    Headers and lines are each reduced to one row per order number (map-side combined, so a
-    hot order is one partial row per task), the two per-order tables are full-outer-joined on
+    Headers and lines are each reduced to one row per order number (lines are map-side combined,
+    so a hot order is one partial row per task), the two per-order tables are full-outer-joined on
     the order number they are already partitioned by, and a final one-row aggregate adds up
-    every check: one pass over each input table.
+    every check. Distinct line keys are counted apart, dealt out by the whole key: nearly every
+    line has its own, so combining them in the tasks that read lines would only fill memory.
     """
-    from tillscope.operators.joins import CALENDAR_BROADCAST_MAX_ROWS, broadcast_if_bounded
+    from tillscope.operators.joins import CALENDAR_BROADCAST_MAX_ROWS, broadcast_if_bounded, deal_out
 
     days = broadcast_if_bounded(
         calendar.select(F.col("date_id").alias("day")).distinct().withColumn("_known", F.lit(True)),
         CALENDAR_BROADCAST_MAX_ROWS,
     )
     dated = orders.select("order_number", normalize_day("date_id").alias("day")).join(days, "day", "left")
-    per_order_headers = dated.groupBy("order_number").agg(
+    per_order_headers = deal_out(dated, "order_number").groupBy("order_number").agg(
         F.count(F.lit(1)).alias("_headers"),
         F.count_if(F.col("day").isNull()).alias("_bad_day"),
         F.count_if(F.col("day").isNotNull() & F.col("_known").isNull()).alias("_no_calendar"),
@@ -220,14 +221,16 @@ def data_quality_summary(
     tol = F.lit(tolerance).cast("decimal(18,6)")
     per_order_lines = lines.groupBy("order_number").agg(
         F.count(F.lit(1)).alias("_lines"),
-        F.count_distinct("row_num").alias("_row_nums"),
         F.count_if(diff > tol).alias("_mismatch"),
         F.count_if(F.col("quantity") == 0).alias("_zero_q"),
         F.count_if(F.col("price") == 0).alias("_zero_p"),
         F.count_if(F.col("item_id").isNull()).alias("_null_item"),
         F.count_if(F.col("quantity") < 0).alias("_returns"),
     )
-    links = per_order_headers.join(per_order_lines, "order_number", "full_outer")
+    line_keys = deal_out(lines.select("order_number", "row_num"), "order_number", "row_num").distinct()
+    links = per_order_headers.join(per_order_lines, "order_number", "full_outer").crossJoin(
+        F.broadcast(line_keys.agg(F.count("row_num").alias("_line_keys")))
+    )
     has_header, has_lines = F.col("_headers").isNotNull(), F.col("_lines").isNotNull()
     checks = {
         "header_copy": F.sum("_headers") - F.count_if(has_header),
@@ -235,7 +238,7 @@ def data_quality_summary(
         "no_calendar_day": F.sum("_no_calendar"),
         "no_lines": F.count_if(has_header & ~has_lines),
         "orphan_line": F.sum(F.when(~has_header, F.col("_lines"))),
-        "line_key_repeat": F.sum(F.col("_lines") - F.col("_row_nums")),
+        "line_key_repeat": F.sum("_lines") - F.max("_line_keys"),
         "amount_mismatch": F.sum("_mismatch"),
         "zero_quantity": F.sum("_zero_q"),
         "zero_price": F.sum("_zero_p"),
