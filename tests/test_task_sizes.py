@@ -42,3 +42,9 @@ def test_line_keys_are_dealt_out_before_they_are_counted(spark):
     keys = [x for x in plan_text(summary).splitlines() if "hashpartitioning(order_number" in x and "row_num" in x]
     assert keys and all("REPARTITION_BY_NUM" in x for x in keys)
     assert {r["check"]: r.row_count for r in summary.collect()}["line_key_repeat"] == 1
+
+
+def test_slices_of_a_partitioned_write_are_not_merged(spark):
+    orders = tables(spark)[0].unionByName(spark.range(1000).selectExpr("string(id) order_number", "'1' location_id", "'2020-01-02' date_id"))
+    slices = cluster_for_partitioned_write(orders, ["date_id"], ["order_number"])
+    assert slices.rdd.getNumPartitions() > 1

@@ -86,10 +86,12 @@ def cluster_for_partitioned_write(df: DataFrame, partition_by: list[str], sort_b
     Without this, every task writes a file into every partition folder it holds, so the file
     count grows with tasks times partitions. With it, each task holds one contiguous slice, a
     large partition value is split across several tasks, and each file is sorted on
-    ``sort_by``, which tightens its min/max statistics for later pruning. The partition count
-    is left to ``spark.sql.shuffle.partitions`` and adaptive coalescing.
+    ``sort_by``, which tightens its min/max statistics for later pruning. There are as many
+    slices as ``spark.sql.shuffle.partitions`` says: merged by their compressed size, they would
+    take gigabytes of memory to sort.
     """
-    return df.repartitionByRange(*partition_by, *sort_by)
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(slices, *partition_by, *sort_by)
 
 
 def write_table(
