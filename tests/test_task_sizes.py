@@ -48,3 +48,9 @@ def test_slices_of_a_partitioned_write_are_not_merged(spark):
     orders = tables(spark)[0].unionByName(spark.range(1000).selectExpr("string(id) order_number", "'1' location_id", "'2020-01-02' date_id"))
     slices = cluster_for_partitioned_write(orders, ["date_id"], ["order_number"])
     assert slices.rdd.getNumPartitions() > 1
+
+
+def test_baskets_are_not_shuffled_to_meet_few_rules(spark):
+    suggestions = baskets.basket_item_suggestions(tables(spark)[1])
+    assert "hashpartitioning(item" not in plan_text(suggestions)
+    assert {r.order_number: r.suggestions for r in suggestions.collect()} == {"A": [], "B": ["y"]}

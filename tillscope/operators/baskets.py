@@ -11,9 +11,12 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.operators.joins import SHUFFLE_BUILD, join_order_calendar
+from tillscope.operators.joins import SHUFFLE_BUILD, broadcast_if_bounded, join_order_calendar
 from tillscope.session import checkpoint_reliably
 
+# Most rules sent to every task. A rule is some hundred bytes.
+RULES_BROADCAST_MAX_ROWS = 100_000
+
 
 def baskets(lines: DataFrame) -> DataFrame:
     """One row per order with at least one item: (order_number, items)."""
@@ -63,14 +66,16 @@ def basket_item_suggestions(
 ) -> DataFrame:
     """For each basket, the consequents of rules whose antecedent it contains, minus its items.
 
-    Baskets meet rules in a join on the rule's smallest antecedent item, so the rules stay
-    distributed however many there are. Baskets without a matching rule get an empty list. The
+    Baskets meet rules in a join on the rule's smallest antecedent item. Rules are few as a rule and
+    then go to the baskets, which would else be shuffled whole once per item; a larger number stays
+    distributed. Baskets without a matching rule get an empty list. The
     baskets feed both the fit and the join, so they are built once and checkpointed.
     """
     b = checkpoint_reliably(baskets(lines))
     rules = fit_item_sets(b, min_support, min_confidence).associationRules.select(
         "antecedent", F.col("consequent")[0].alias("consequent"), F.array_min("antecedent").alias("item")
     )
+    rules = broadcast_if_bounded(checkpoint_reliably(rules), RULES_BROADCAST_MAX_ROWS)
     found = (
         b.select("order_number", "items", F.explode("items").alias("item"))
         .join(rules, "item")
