@@ -54,3 +54,9 @@ def test_baskets_are_not_shuffled_to_meet_few_rules(spark):
     suggestions = baskets.basket_item_suggestions(tables(spark)[1])
     assert "hashpartitioning(item" not in plan_text(suggestions)
     assert {r.order_number: r.suggestions for r in suggestions.collect()} == {"A": [], "B": ["y"]}
+
+
+def test_distinct_lines_are_shuffled_once(spark):
+    judged = completion.judge_lines(*tables(spark)[:2])
+    shuffles = [x for x in plan_text(judged).splitlines() if "hashpartitioning(order_number" in x]
+    assert len(shuffles) == 2 and not [x for x in shuffles if "row_num" in x]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import normalize_day
-from tillscope.operators.joins import LINE_COLUMNS, SHUFFLE_BUILD
+from tillscope.operators.joins import LINE_COLUMNS, SHUFFLE_BUILD, deal_out
 
 PUBLISHED = "published"
 NO_ORDER = "no_order"
@@ -66,7 +66,8 @@ def judge_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
         .otherwise(PUBLISHED)
     )
     placed = F.when(F.col("outcome") == PUBLISHED, F.col("first"))
-    judged = lines.select(*LINE_COLUMNS).distinct().join(places.hint(SHUFFLE_BUILD), "order_number", "left")
+    distinct_lines = deal_out(lines.select(*LINE_COLUMNS), "order_number").distinct()
+    judged = distinct_lines.join(places.hint(SHUFFLE_BUILD), "order_number", "left")
     return judged.withColumn("outcome", outcome).withColumn("place", placed).select(
         *LINE_COLUMNS,
         "place.location_id",
