@@ -10,7 +10,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
-from support import data_root
+from support import data_root, plan_text
 
 from tillscope.sources.landed import (
     MissingHeaderFieldError,
@@ -178,3 +178,11 @@ def test_every_batch_is_accounted_for(spark):
         "b3": (0, 2, 2, 0, Decimal("2.00"), 0, 2),
         "b4": (0, 0, 0, 0, Decimal("0.00"), 0, 0),
     }
+
+
+def test_each_record_is_parsed_once(spark):
+    record = '{"orderNumber":"SO1","rownum":1,"itemId":"x","number":1,"price":2,"amount":2}'  # made up for the test
+    rows = [("landing/d/lines-b1.json", 1, record), ("landing/d/lines-b1.json", 2, "{")]
+    for part, line_no in zip(ingest_line_rows(spark.createDataFrame(rows, "file_path string, line_no int, raw string")), (1, 2)):
+        assert plan_text(part).count("parseJson") == 1
+        assert [r.line_no for r in part.collect()] == [line_no]

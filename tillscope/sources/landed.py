@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.sources.tables import MONEY
+from tillscope.sources.tables import MONEY, SALES_LINE_SCHEMA
 
 ORDER_FIELDS = ["orderNumber", "locationId", "dateId"]
 LINE_FIELDS = ["orderNumber", "rownum", "itemId", "number", "price", "amount"]
@@ -36,7 +36,16 @@ class MissingHeaderFieldError(ValueError):
 
 
 def _field_key(c: Column) -> Column:
-    return F.lower(F.regexp_replace(c, "_", ""))
+    return F.lower(F.replace(c, F.lit("_"), F.lit("")))
+
+
+def _once(df: DataFrame, *columns: Column) -> DataFrame:
+    """``df`` with ``columns`` added, each worked out once a row.
+
+    Spark copies the expression of a plain column into every later filter and value that reads it, so
+    a record would be parsed dozens of times. Columns that come out of a generator are not copied.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
 
 
 def _clean(raw: Column) -> Column:
@@ -49,15 +58,16 @@ def csv_fields(line: Column) -> Column:
 
     Empty fields are NULL. The array's size is the line's field count.
     """
-    parts = F.split(line, _CSV_SPLIT, -1)
     unquoted = F.transform(
-        parts,
+        F.split(line, _CSV_SPLIT, -1),
         lambda f: F.when(
             f.rlike(r'^".*"$'),
             F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"'),
         ).otherwise(f),
     )
-    return F.transform(unquoted, lambda f: F.when(f != "", f))
+    # Most lines have no quotes and need only the plain split.
+    fields = F.when(line.contains('"'), unquoted).otherwise(F.split(line, ",", -1))
+    return F.transform(fields, lambda f: F.when(f != "", f))
 
 
 def _filled(line: Column) -> Column:
@@ -75,18 +85,14 @@ def json_entries(line: Column) -> Column:
 
 
 def _landed_lines(rows: DataFrame, marker: str) -> DataFrame:
-    return rows.where(F.col("file_path").contains(marker)).select(
-        "file_path", "line_no", "raw", _clean(F.col("raw")).alias("line")
-    )
+    found = rows.where(F.col("file_path").contains(marker)).select("file_path", "line_no", "raw")
+    return _once(found, _clean(F.col("raw")).alias("line"))
 
 
 def _csv_headers(lines: DataFrame, fields: list[str]) -> DataFrame:
     """One row per file: the 1-based position of each field in its header line (0 if absent)."""
-    header = lines.where(F.col("line_no") == 1).select(
-        "file_path", F.transform(
-            csv_fields(F.col("line")), lambda n: _field_key(F.trim(F.coalesce(n, F.lit(""))))
-        ).alias("names")
-    )
+    names = F.transform(csv_fields(F.col("line")), lambda n: _field_key(F.trim(F.coalesce(n, F.lit("")))))
+    header = _once(lines.where(F.col("line_no") == 1), names.alias("names"))
     return header.select(
         "file_path",
         *[
@@ -107,7 +113,7 @@ def _with_positions(data: DataFrame, headers: DataFrame, fields: list[str]) -> D
 def _check_headers(headers: DataFrame, fields: list[str]) -> None:
     missing = headers.where(
         F.greatest(*[(F.col(f"_pos_{f}") == 0).cast("int") for f in fields]) == 1
-    ).select("file_path").limit(5).collect()
+    ).select("file_path").orderBy("file_path").limit(5).collect()
     if missing:
         paths = ", ".join(r.file_path for r in missing)
         raise MissingHeaderFieldError(
@@ -115,16 +121,6 @@ def _check_headers(headers: DataFrame, fields: list[str]) -> None:
         )
 
 
-def _named(field: str):
-    """A predicate on map entries: the entry's key names ``field`` (case and underscores aside)."""
-    key = field.replace("_", "").lower()
-
-    def matches(entry: Column) -> Column:
-        return _field_key(entry["key"]) == F.lit(key)
-
-    return matches
-
-
 def _quarantine(df: DataFrame) -> DataFrame:
     return df.select("file_path", "line_no", "raw")
 
@@ -141,9 +137,8 @@ def ingest_order_rows(rows: DataFrame, check_headers: bool = True) -> tuple[Data
     headers = _csv_headers(lines, ORDER_FIELDS)
     if check_headers:
         _check_headers(headers, ORDER_FIELDS)
-    data = (
-        lines.where((F.col("line_no") > 1) & _filled(F.col("line")))
-        .withColumn("_f", csv_fields(F.col("line")))
+    data = _once(
+        lines.where((F.col("line_no") > 1) & _filled(F.col("line"))), csv_fields(F.col("line")).alias("_f")
     )
     data = _with_positions(data, headers, ORDER_FIELDS)
     ok = F.col("_named") & (F.size("_f") == 3)
@@ -157,30 +152,37 @@ def ingest_order_rows(rows: DataFrame, check_headers: bool = True) -> tuple[Data
     return accepted, _quarantine(data.where(~ok))
 
 
-def _typed_line(order: Column, rownum: Column, item: Column, number: Column, price: Column, amount: Column):
+def _typed_lines(records: DataFrame, whole: Column, texts: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """Accepted lines and quarantined records, from the text of each field in ``texts``.
+
+    ``whole`` says whether the record has the right shape; its values must also be numbers that fit.
+    """
     def cents(text: Column) -> Column:
         """The amount rounded half away from zero, or NULL if it is too large for the table."""
         return F.round(text.try_cast("decimal(38,18)"), 2).try_cast(MONEY)
 
-    valid = (
-        rownum.rlike(_WHOLE)
-        & number.rlike(_WHOLE)
-        & price.rlike(_DECIMAL)
-        & amount.rlike(_DECIMAL)
-        & rownum.try_cast("int").isNotNull()
-        & number.try_cast("int").isNotNull()
-        & cents(price).isNotNull()
-        & cents(amount).isNotNull()
+    read = _once(records, whole.alias("_whole"), *[text.alias(f"_{f}") for f, text in texts.items()])
+    typed = _once(
+        read,
+        F.col("_orderNumber").alias("order_number"),
+        F.col("_rownum").try_cast("int").alias("row_num"),
+        F.when(F.col("_itemId") != "", F.col("_itemId")).alias("item_id"),
+        F.col("_number").try_cast("int").alias("quantity"),
+        cents(F.col("_price")).alias("price"),
+        cents(F.col("_amount")).alias("amount"),
     )
-    values = [
-        order.alias("order_number"),
-        rownum.try_cast("int").alias("row_num"),
-        F.when(item != "", item).alias("item_id"),
-        number.try_cast("int").alias("quantity"),
-        cents(price).alias("price"),
-        cents(amount).alias("amount"),
-    ]
-    return F.coalesce(valid, F.lit(False)), values
+    fits = reduce(Column.__and__, [F.col(c).isNotNull() for c in ("row_num", "quantity", "price", "amount")])
+    ok = F.coalesce(
+        F.col("_whole")
+        & fits
+        & F.col("_rownum").rlike(_WHOLE)
+        & F.col("_number").rlike(_WHOLE)
+        & F.col("_price").rlike(_DECIMAL)
+        & F.col("_amount").rlike(_DECIMAL),
+        F.lit(False),
+    )
+    accepted = typed.where(ok).select("file_path", "line_no", *SALES_LINE_SCHEMA.names)
+    return accepted, _quarantine(typed.where(~ok))
 
 
 def ingest_line_rows(rows: DataFrame, check_headers: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -198,31 +200,27 @@ def ingest_line_rows(rows: DataFrame, check_headers: bool = True) -> tuple[DataF
     # Fields are looked up among the object's entries by loose name; a record where two keys
     # name the same field is ambiguous and goes to quarantine (building a map keyed by the
     # loose names would instead fail the whole job on the duplicate key).
-    js = lines.where(is_json & nonblank).withColumn(
-        "_e", json_entries(F.col("line"))
+    js = _once(lines.where(is_json & nonblank), json_entries(F.col("line")).alias("_e"))
+    js = _once(js, F.transform("_e", lambda entry: _field_key(entry["key"])).alias("_keys"))
+    keys = {f: f.lower() for f in LINE_FIELDS}
+    named = F.filter("_keys", lambda key: key.isin(list(keys.values())))
+    place = {f: F.nullif(F.array_position("_keys", key).cast("int"), F.lit(0)) for f, key in keys.items()}
+    js_accepted, js_rejected = _typed_lines(
+        js,
+        F.size(named) == F.size(F.array_distinct(named)),
+        {f: F.try_element_at("_e", place[f])["value"] for f in LINE_FIELDS},
     )
-    matches = {f: F.filter("_e", _named(f)) for f in LINE_FIELDS}
-    get = {f: F.try_element_at(m, F.lit(1))["value"] for f, m in matches.items()}
-    unambiguous = F.greatest(*[F.size(m) for m in matches.values()]) <= 1
-    js_valid, js_values = _typed_line(*[get[f] for f in LINE_FIELDS])
-    js_ok = F.col("_e").isNotNull() & unambiguous & js_valid
-    js_accepted = js.where(js_ok).select("file_path", "line_no", *js_values)
-    js_rejected = _quarantine(js.where(~js_ok))
 
     csv = lines.where(~is_json)
     headers = _csv_headers(csv, LINE_FIELDS)
     if check_headers:
         _check_headers(headers, LINE_FIELDS)
-    data = (
-        csv.where((F.col("line_no") > 1) & nonblank)
-        .withColumn("_f", csv_fields(F.col("line")))
+    data = _once(csv.where((F.col("line_no") > 1) & nonblank), csv_fields(F.col("line")).alias("_f"))
+    csv_accepted, csv_rejected = _typed_lines(
+        _with_positions(data, headers, LINE_FIELDS),
+        F.col("_named") & (F.size("_f") == 6),
+        {f: F.try_element_at("_f", F.col(f"_pos_{f}")) for f in LINE_FIELDS},
     )
-    data = _with_positions(data, headers, LINE_FIELDS)
-    pick = {f: F.try_element_at("_f", F.col(f"_pos_{f}")) for f in LINE_FIELDS}
-    csv_valid, csv_values = _typed_line(*[pick[f] for f in LINE_FIELDS])
-    csv_ok = F.col("_named") & (F.size("_f") == 6) & csv_valid
-    csv_accepted = data.where(csv_ok).select("file_path", "line_no", *csv_values)
-    csv_rejected = _quarantine(data.where(~csv_ok))
 
     return js_accepted.unionByName(csv_accepted), js_rejected.unionByName(csv_rejected)
 
